@@ -154,3 +154,78 @@ def large_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def security_posture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect.security_posture(flows_of(spark, tables_dir))
+
+
+# -- reference SQL for the reports over OCSF events --------------------------
+
+def _private_sql(column: str, prefixes) -> str:
+    return "(" + " OR ".join(f"starts_with({column}, '{p}')" for p in prefixes) + ")"
+
+
+_BATCH = ("10.", "192.168.", "172.16.")
+_STREAM = ("10.", "192.168.", "172.16.", "172.17.", "172.18.", "172.19.", "172.2", "172.30.", "172.31.")
+
+
+def _direction_names_sql(prefixes) -> str:
+    return (f"CASE WHEN {_private_sql('src_ip', prefixes)} THEN 'Outbound' "
+            f"WHEN {_private_sql('dst_ip', prefixes)} THEN 'Inbound' ELSE 'Unknown' END")
+
+
+DIRECTION_TOTALS_SQL = f"""
+SELECT {_direction_names_sql(_BATCH)} AS direction, COUNT(*) AS flow_count,
+       CAST(SUM(in_bytes) AS BIGINT) AS total_bytes, CAST(SUM(in_packets) AS BIGINT) AS total_packets
+FROM netflow_v9
+GROUP BY 1
+ORDER BY total_bytes DESC NULLS LAST, direction ASC NULLS FIRST
+"""
+
+DIRECTION_BY_PROTOCOL_SQL = f"""
+SELECT {_direction_names_sql(_STREAM)} AS direction, lower(protocol_name) AS protocol,
+       COUNT(*) AS flow_count, ROUND(CAST(SUM(in_bytes) AS DOUBLE) / 1073741824.0, 2) AS total_gb,
+       CAST(SUM(in_packets) AS BIGINT) AS total_packets,
+       COUNT(DISTINCT src_ip) AS unique_src_ips, COUNT(DISTINCT dst_ip) AS unique_dst_ips
+FROM netflow_v9
+GROUP BY 1, 2
+ORDER BY total_gb DESC NULLS LAST, direction ASC NULLS FIRST, protocol ASC NULLS FIRST
+"""
+
+SUSPICIOUS_INBOUND_SQL = f"""
+SELECT src_ip AS external_ip, COUNT(DISTINCT dst_ip) AS internal_targets,
+       COUNT(DISTINCT dst_port) AS unique_ports_hit, COUNT(*) AS flow_count,
+       ROUND(CAST(SUM(in_bytes) AS DOUBLE) / 1048576.0, 2) AS total_mb,
+       CAST(SUM(in_packets) AS BIGINT) AS total_packets
+FROM netflow_v9
+WHERE {_direction_names_sql(_STREAM)} = 'Inbound'
+GROUP BY src_ip
+HAVING COUNT(*) > 50
+ORDER BY flow_count DESC, external_ip ASC NULLS FIRST
+LIMIT 20
+"""
+
+def _asc(columns) -> str:
+    return ", ".join(f"{c} ASC NULLS FIRST" for c in columns)
+
+
+_EVENT_COLUMNS = f"""src_ip, src_port, dst_ip, dst_port, lower(protocol_name) AS protocol,
+       {_direction_names_sql(_BATCH)} AS direction, in_bytes AS bytes_in, in_packets AS packets_in,
+       'Cisco' AS vendor"""
+
+LATEST_EVENTS_SQL = f"""
+SELECT date_trunc('millisecond', COALESCE(ingestion_time, TIMESTAMPTZ '2026-04-20 00:00:00+00'))
+         AS event_time,
+       'Traffic' AS activity_name, 'Informational' AS severity, 'Success' AS status,
+       {_EVENT_COLUMNS}
+FROM netflow_v9
+ORDER BY event_time DESC NULLS LAST, {_asc(("activity_name", "severity", "status", "src_ip",
+    "src_port", "dst_ip", "dst_port", "protocol", "direction", "bytes_in", "packets_in", "vendor"))}
+LIMIT 20
+"""
+
+LARGEST_EVENTS_SQL = f"""
+SELECT (epoch_us(COALESCE(ingestion_time, TIMESTAMPTZ '2026-04-20 00:00:00+00')) // 1000) AS time,
+       {_EVENT_COLUMNS}
+FROM netflow_v9
+ORDER BY bytes_in DESC NULLS LAST, {_asc(("time", "src_ip", "src_port", "dst_ip", "dst_port",
+    "protocol", "direction", "packets_in", "vendor"))}
+LIMIT 10
+"""

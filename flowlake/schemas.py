@@ -97,10 +97,35 @@ OCSF_COLUMNS = [
 ]
 
 
+_ATOMIC = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+           "timestamp": T.TimestampType(), "double": T.DoubleType(), "boolean": T.BooleanType(),
+           "binary": T.BinaryType()}
+
+
+def parse_type(text: str) -> T.DataType:
+    """DataType of a simple type string such as ``struct<ip:string,port:int>``."""
+    text = text.strip()
+    if text in _ATOMIC:
+        return _ATOMIC[text]
+    if text.startswith("struct<") and text.endswith(">"):
+        fields, depth, start, body = [], 0, 0, text[7:-1]
+        for i, ch in enumerate(body + ","):
+            if ch == "<":
+                depth += 1
+            elif ch == ">":
+                depth -= 1
+            elif ch == "," and depth == 0:
+                name, kind = body[start:i].split(":", 1)
+                fields.append(T.StructField(name, parse_type(kind), True))
+                start = i + 1
+        return T.StructType(fields)
+    raise ValueError(f"unsupported type {text!r}")
+
+
 def struct_type(columns) -> T.StructType:
     """StructType of (name, type, comment) triples, all nullable."""
     return T.StructType([
-        T.StructField(name, T._parse_datatype_string(kind), True, {"comment": comment})
+        T.StructField(name, parse_type(kind), True, {"comment": comment})
         for name, kind, comment in columns
     ])
 
