@@ -16,7 +16,7 @@ from flowlake.operators import ingest
 from flowlake.plans.reports import DEFAULT_NOW
 from flowlake.session import ensure_utc, run_dir
 from flowlake.sources import payloads as payload_source
-from flowlake.sources import sinks
+from flowlake.sources import netflow_v5, sinks, syslog
 from flowlake.sources.tables import scan_table
 
 LANDING_NAMES = {"netflow_v9": schemas.FLOW_NAMES, "event_logs": schemas.LOG_NAMES,
@@ -158,3 +158,58 @@ def archive_metrics(spark: SparkSession, tables_dir: str, k: int = 100_000) -> D
     return archived
 
 
+
+
+# -- NetFlow v5 datagrams and syslog frames ----------------------------------
+
+# Collector name written to the ``host`` column of decoded flows and parsed logs.
+COLLECTOR_NAME = "flowlake-collector"
+
+
+def decode_netflow_v5(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return netflow_v5.decode_netflow_v5(scan_table(spark, "flow_datagrams", tables_dir))
+
+
+def ingest_datagrams(datagrams: DataFrame, flows_target: str, quarantine: str, now=None,
+                     collector: str = COLLECTOR_NAME, fmt: str = "parquet") -> None:
+    """Append one flow row per valid record; quarantine invalid datagrams with a reason."""
+    flows = netflow_v5.datagram_flows(netflow_v5.decode_netflow_v5(datagrams), now, collector)
+    sinks.write_routed({"flows": flows, "quarantine": netflow_v5.rejected_datagrams(datagrams)},
+                       {"flows": flows_target, "quarantine": quarantine}, fmt)
+
+
+def datagram_ingest_job(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Decode every captured datagram into a new flow table and return the rows appended."""
+    ensure_utc(spark)
+    folder = run_dir(spark, "datagram-ingest")
+    ingest_datagrams(scan_table(spark, "flow_datagrams", tables_dir), f"{folder}/netflow_v9",
+                     f"{folder}/quarantine", now)
+    return spark.read.parquet(f"{folder}/netflow_v9")
+
+
+def parse_syslog_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    frames = scan_table(spark, "syslog_frames", tables_dir)
+    return syslog.parse_syslog(frames).select("frame_id", "parsed", *syslog.PARSED_COLUMNS)
+
+
+def ingest_frames(frames: DataFrame, logs_target: str, quarantine: str, now=None,
+                  collector: str = COLLECTOR_NAME, fmt: str = "parquet") -> None:
+    """Append one log row per parsed frame; quarantine the rest with their text."""
+    parsed_frames = syslog.parse_syslog(frames)
+    rejects = parsed_frames.where(~F.col("parsed")).select(
+        "frame_id", "peer", "received_at", "frame",
+        F.lit("not an RFC 5424 version 1 frame").alias("reason"))
+    sinks.write_routed({"logs": syslog.syslog_logs(parsed_frames, now, collector),
+                        "quarantine": rejects},
+                       {"logs": logs_target, "quarantine": quarantine}, fmt)
+
+
+def syslog_ingest_job(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Parse every received frame into a new log table and return the rows appended."""
+    ensure_utc(spark)
+    folder = run_dir(spark, "syslog-ingest")
+    ingest_frames(scan_table(spark, "syslog_frames", tables_dir), f"{folder}/event_logs",
+                  f"{folder}/quarantine", now)
+    return spark.read.parquet(f"{folder}/event_logs")
