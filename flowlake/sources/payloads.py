@@ -24,7 +24,7 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     ``payload-<n>``; a hash of the path when absent) and ``received_at`` is the
     file's modification time.
     """
-    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    raw = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     return payloads_of_files(raw)
 
 
