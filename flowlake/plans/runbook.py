@@ -66,3 +66,75 @@ FROM g
 ORDER BY total_mb DESC NULLS LAST, src_ip ASC NULLS FIRST, dst_ip ASC NULLS FIRST,
          dst_port ASC NULLS FIRST, protocol_name ASC NULLS FIRST
 """
+
+
+def _write_reports(spark: SparkSession, folder: str, outputs: dict[str, DataFrame]) -> DataFrame:
+    """Write each report under ``folder`` and return (report, row_count, path) rows."""
+    rows = []
+    for name, df in outputs.items():
+        path = f"{folder}/{name}"
+        df.write.parquet(path)
+        rows.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(rows, "report string, row_count bigint, path string")
+
+
+def ingestion_validation_job(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    """Row counts, freshness, top talkers, syslog by severity, traps by type and ingestion rate.
+
+    Each check is written as its own small table under a run folder; the
+    result lists them with their row counts.
+    """
+    from flowlake.plans import reports
+    from flowlake.session import run_dir
+
+    now = reports.DEFAULT_NOW if now is None else now
+    checks = {
+        "row_counts": reports.row_counts(spark, tables_dir),
+        "freshness": reports.freshness(spark, tables_dir),
+        "top_talkers": reports.top_talkers(spark, tables_dir, now),
+        "syslog_by_severity": reports.syslog_by_severity(spark, tables_dir, now),
+        "traps_by_type": reports.traps_by_type(spark, tables_dir, now),
+        "ingestion_rate": reports.ingestion_rate(spark, tables_dir, now),
+    }
+    return _write_reports(spark, run_dir(spark, "ingestion-validation"), checks)
+
+
+def daily_runbook(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
+    """The daily NOC/SOC runbook: reports, detections, forecasts, digests and summaries.
+
+    The flow table is scanned by each report (Spark prunes each scan to the
+    columns that report needs). Model-written summaries are produced only when
+    a ``model`` (see :func:`flowlake.operators.triage.generate_text`) is given.
+    """
+    from flowlake.plans import reports
+    from flowlake.session import run_dir
+
+    flows = flows_of(spark, tables_dir)
+    outputs = {
+        "table_health": reports.table_health(spark, tables_dir),
+        "latest_flows": reports.latest_flows(spark, tables_dir),
+        "latest_events": reports.latest_events(spark, tables_dir),
+        "ocsf_consistency": reports.ocsf_consistency(spark, tables_dir),
+        "hourly_traffic": reports.hourly_traffic(spark, tables_dir),
+        "protocol_share": reports.protocol_share(spark, tables_dir),
+        "top_sources": reports.top_sources(spark, tables_dir),
+        "top_destinations": reports.top_destinations(spark, tables_dir),
+        "top_services": reports.top_services(spark, tables_dir),
+        "direction_by_protocol": reports.direction_by_protocol(spark, tables_dir),
+        "port_scans": reports.port_scans(spark, tables_dir),
+        "exfiltration": reports.exfiltration(spark, tables_dir),
+        "dns_anomalies": reports.dns_anomalies(spark, tables_dir),
+        "hourly_anomalies": reports.hourly_anomalies(spark, tables_dir),
+        "suspicious_inbound": reports.suspicious_inbound(spark, tables_dir),
+        "forecast_traffic": forecast.forecast_traffic(flows),
+        "forecast_by_protocol": forecast.forecast_by_protocol(flows),
+        "threat_digest": triage.threat_digest(flows),
+        "posture_digest": triage.posture_digest(flows),
+        "classify_conversations": triage.classify_conversations(flows),
+    }
+    if model is not None:
+        outputs["threat_narrative"] = triage.generate_text(
+            outputs["threat_digest"], "prompt", model, "soc_threat_narrative", temperature=0.3)
+        outputs["posture_summary"] = triage.generate_text(
+            outputs["posture_digest"], "prompt", model, "security_posture_summary", temperature=0.2)
+    return _write_reports(spark, run_dir(spark, "daily-runbook"), outputs)
