@@ -89,10 +89,8 @@ def payload_ingest_job(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) ->
     """Ingest every landed payload into new landing tables and report the counts."""
     folder = run_dir(spark, "payload-ingest")
     targets = {t: f"{folder}/{t}" for t in ingest.ROUTES.values()}
-    counts = ingest_payloads(_payloads(spark, tables_dir), targets, f"{folder}/quarantine",
-                             f"{folder}/staging", now)
-    rows = counts.collect()  # three rows, one per landing table
-    return spark.createDataFrame(rows, "table_name string, received bigint, sent bigint, errors bigint")
+    return ingest_payloads(_payloads(spark, tables_dir), targets, f"{folder}/quarantine",
+                           f"{folder}/staging", now)
 
 
 def unwrap_metric_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,12 +91,13 @@ def test_apply_preset_yaml_matches_gold(spark, odd):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_create_tables_twice_same_catalog(spark, odd):
+def test_create_tables_twice_same_catalog(spark, odd, tmp_path):
     from flowlake.sources import sinks
     first = mapping.create_tables(spark, odd)
     assert first.count() == 65
-    db = "flowlake_twice_test"
-    a = sinks.create_tables(spark, db).collect()
+    db = f"flowlake_twice_{tmp_path.name.replace('-', '_')}"
+    location = str(tmp_path / "db")
+    a = sinks.create_tables(spark, db, location=location).collect()
     spark.sql(f"INSERT INTO {db}.snmp_traps SELECT * FROM parquet.`{odd}/snmp_traps.parquet`")
-    b = sinks.create_tables(spark, db).collect()
+    b = sinks.create_tables(spark, db, location=location).collect()
     assert a == b and spark.table(f"{db}.snmp_traps").count() > 0
