@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlake.operators import approx, forecast, triage
 from flowlake.plans.reports import flows_of
@@ -68,14 +69,30 @@ ORDER BY total_mb DESC NULLS LAST, src_ip ASC NULLS FIRST, dst_ip ASC NULLS FIRS
 """
 
 
-def _write_reports(spark: SparkSession, folder: str, outputs: dict[str, DataFrame]) -> DataFrame:
-    """Write each report under ``folder`` and return (report, row_count, path) rows."""
-    rows = []
-    for name, df in outputs.items():
+def _write_reports(spark: SparkSession, folder: str, outputs: dict[str, DataFrame],
+                   parallelism: int = 4) -> DataFrame:
+    """Write each report under ``folder`` and return (report, row_count, path) rows.
+
+    The reports are independent, so up to ``parallelism`` of them are submitted
+    at once from driver threads; their small final stages then overlap instead
+    of leaving executors idle between jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, df = item
         path = f"{folder}/{name}"
         df.write.parquet(path)
-        rows.append((name, spark.read.parquet(path).count(), path))
-    return spark.createDataFrame(rows, "report string, row_count bigint, path string")
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        written = list(pool.map(write, outputs.items()))
+    index = None
+    for name, path in written:
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("report"), "row_count", F.lit(path).alias("path"))
+        index = part if index is None else index.unionByName(part)
+    return index
 
 
 def ingestion_validation_job(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
