@@ -50,11 +50,11 @@ def table_health(flows: DataFrame, ocsf: DataFrame, ocsf_name: str = "netflow_oc
         F.max("ingestion_time").alias("latest_record"),
         gb(F.sum("in_bytes")).alias("total_gb"),
     ).select(F.lit("netflow_v9").alias("table_name"), "*")
-    events = ocsf.agg(
+    events = ocsf.select("time", F.col("traffic.bytes_in").alias("bytes_in")).agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.timestamp_millis(F.min("time")).alias("earliest_record"),
         F.timestamp_millis(F.max("time")).alias("latest_record"),
-        gb(F.sum("traffic.bytes_in")).alias("total_gb"),
+        gb(F.sum("bytes_in")).alias("total_gb"),
     ).select(F.lit(ocsf_name).alias("table_name"), "*")
     return raw.unionByName(events)
 
@@ -68,9 +68,10 @@ def ocsf_consistency(ocsf: DataFrame) -> DataFrame:
 
 def mapping_parity(ocsf: DataFrame, silver: DataFrame) -> DataFrame:
     """Row count, bytes and distinct sources of the nested and preset mappings."""
-    nested = ocsf.agg(F.count(F.lit(1)).alias("row_count"),
-                      F.sum("traffic.bytes_in").alias("total_bytes"),
-                      F.count_distinct("src_endpoint.ip").alias("unique_sources"))
+    nested = (ocsf.select(F.col("traffic.bytes_in").alias("bytes_in"), F.col("src_endpoint.ip").alias("src"))
+              .agg(F.count(F.lit(1)).alias("row_count"),
+                   F.sum("bytes_in").alias("total_bytes"),
+                   F.count_distinct("src").alias("unique_sources")))
     preset = silver.agg(F.count(F.lit(1)).alias("row_count"),
                         F.sum("in_bytes").alias("total_bytes"),
                         F.count_distinct("src_ip").alias("unique_sources"))

@@ -71,8 +71,19 @@ def to_ocsf(flows: DataFrame, profile: str = "batch", now=None,
     ``now`` (the current time by default, which in a stream is the micro-batch's
     processing time). Direction follows the private-address ``profile``.
     """
-    time = F.unix_millis(F.coalesce(F.col("ingestion_time"), as_time(now)))
-    return flows.select(
+    # Derived values are computed as plain columns first, so every struct field
+    # below is a column reference: Catalyst can then fold a report's field
+    # accesses back to these columns and prune the scan to what it uses.
+    derived = flows.select(
+        *[F.col(c) for c in flows.columns],
+        F.unix_millis(F.coalesce(F.col("ingestion_time"), as_time(now))).alias("_time"),
+        F.lower("protocol_name").alias("_protocol_name"),
+        direction_id("src_ip", "dst_ip", profile).alias("_direction_id"),
+        direction("src_ip", "dst_ip", profile).alias("_direction"),
+        raw_json(raw_keys).alias("_raw_data"),
+    )
+    time = F.col("_time")
+    return derived.select(
         *constant_columns(),
         time.alias("time"),
         F.col("flow_duration_ms").alias("duration"),
@@ -80,9 +91,9 @@ def to_ocsf(flows: DataFrame, profile: str = "batch", now=None,
         _endpoint("dst").alias("dst_endpoint"),
         F.struct(
             F.col("protocol").alias("protocol_num"),
-            F.lower("protocol_name").alias("protocol_name"),
-            direction_id("src_ip", "dst_ip", profile).alias("direction_id"),
-            direction("src_ip", "dst_ip", profile).alias("direction"),
+            F.col("_protocol_name").alias("protocol_name"),
+            F.col("_direction_id").alias("direction_id"),
+            F.col("_direction").alias("direction"),
             F.col("tcp_flags").alias("tcp_flags"),
         ).alias("connection_info"),
         F.struct(F.col("in_bytes").alias("bytes_in"),
@@ -93,5 +104,5 @@ def to_ocsf(flows: DataFrame, profile: str = "batch", now=None,
             F.struct(F.lit(product).alias("name"), F.lit(vendor).alias("vendor_name"),
                      F.struct(F.lit(feature).alias("name")).alias("feature")).alias("product"),
         ).alias("metadata"),
-        raw_json(raw_keys).alias("raw_data"),
+        F.col("_raw_data").alias("raw_data"),
     )

@@ -95,12 +95,24 @@ ORDER BY trap_count DESC, trap_name ASC NULLS FIRST, agent_address ASC NULLS FIR
 """
 
 
+def event_fields(ocsf: DataFrame, **fields: str) -> DataFrame:
+    """Selected nested event fields as flat columns.
+
+    Projecting fields before aggregating lets Catalyst fold each field access
+    into the struct that built it, so only the source columns behind these
+    fields are read from the scan.
+    """
+    return ocsf.select(*[F.col(path).alias(name) for name, path in fields.items()])
+
+
 def direction_totals(ocsf: DataFrame) -> DataFrame:
     """Flows, bytes and packets per OCSF traffic direction."""
-    return (ocsf.groupBy(F.col("connection_info.direction").alias("direction"))
+    events = event_fields(ocsf, direction="connection_info.direction", bytes_in="traffic.bytes_in",
+                          packets_in="traffic.packets_in")
+    return (events.groupBy("direction")
             .agg(F.count(F.lit(1)).alias("flow_count"),
-                 F.sum("traffic.bytes_in").alias("total_bytes"),
-                 F.sum("traffic.packets_in").alias("total_packets"))
+                 F.sum("bytes_in").alias("total_bytes"),
+                 F.sum("packets_in").alias("total_packets"))
             .orderBy(desc_last("total_bytes"), *asc_first("direction")))
 
 
@@ -234,13 +246,15 @@ LIMIT 25
 
 def direction_by_protocol(ocsf: DataFrame) -> DataFrame:
     """OCSF events per direction and protocol, with volume and distinct endpoints."""
-    return (ocsf.groupBy(F.col("connection_info.direction").alias("direction"),
-                         F.col("connection_info.protocol_name").alias("protocol"))
+    events = event_fields(ocsf, direction="connection_info.direction",
+                          protocol="connection_info.protocol_name", bytes_in="traffic.bytes_in",
+                          packets_in="traffic.packets_in", src="src_endpoint.ip", dst="dst_endpoint.ip")
+    return (events.groupBy("direction", "protocol")
             .agg(F.count(F.lit(1)).alias("flow_count"),
-                 gb(F.sum("traffic.bytes_in")).alias("total_gb"),
-                 F.sum("traffic.packets_in").alias("total_packets"),
-                 F.count_distinct("src_endpoint.ip").alias("unique_src_ips"),
-                 F.count_distinct("dst_endpoint.ip").alias("unique_dst_ips"))
+                 gb(F.sum("bytes_in")).alias("total_gb"),
+                 F.sum("packets_in").alias("total_packets"),
+                 F.count_distinct("src").alias("unique_src_ips"),
+                 F.count_distinct("dst").alias("unique_dst_ips"))
             .orderBy(desc_last("total_gb"), *asc_first("direction", "protocol")))
 
 
