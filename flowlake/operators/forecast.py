@@ -65,29 +65,30 @@ def forecast_series(history: DataFrame, keys: list[str], values: list[str], hour
         F.col("last") + F.expr(ONE_HOUR), "horizon", F.expr(ONE_HOUR))).alias("ds"))
     future = future.select(*keys, "ds", _hours_between(F.col("first"), F.col("ds")).alias("t"),
                            F.hour("ds").alias("hod"))
-    out = future
+    fit = filled.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[agg for v in values for agg in (F.regr_slope(v, "t").alias(f"b_{v}"),
+                                          F.regr_intercept(v, "t").alias(f"a_{v}"),
+                                          F.max(v).alias(f"only_{v}"))])
+    resid = _key_join(filled, fit, keys).select(
+        *keys, "hod", "n",
+        *[(F.col(v) - (F.col(f"a_{v}") + F.col(f"b_{v}") * F.col("t"))).alias(f"r_{v}") for v in values])
+    profile = (resid.where(F.col("n") >= SEASONAL_MIN_POINTS).groupBy(*keys, "hod")
+               .agg(*[F.avg(f"r_{v}").alias(f"s_{v}") for v in values]))
+    spread = (_key_join(resid, profile, keys, extra=["hod"]).groupBy(*keys)
+              .agg(*[F.sqrt(F.avg(F.pow(F.col(f"r_{v}") - F.coalesce(f"s_{v}", F.lit(0.0)), 2))).alias(f"sd_{v}")
+                     for v in values]))
+    step = _key_join(_key_join(future, _key_join(fit, spread, keys), keys), profile, keys, extra=["hod"])
+    single = F.col("n") == 1
+    columns = []
     for v in values:
-        fit = filled.groupBy(*keys).agg(F.regr_slope(v, "t").alias("b"),
-                                        F.regr_intercept(v, "t").alias("a"),
-                                        F.count(F.lit(1)).alias("n"),
-                                        F.max(v).alias("only"))
-        resid = _key_join(filled, fit, keys).withColumn(
-            "r", F.col(v) - (F.col("a") + F.col("b") * F.col("t")))
-        profile = (resid.where(F.col("n") >= SEASONAL_MIN_POINTS).groupBy(*keys, "hod")
-                   .agg(F.avg("r").alias("season")))
-        resid = _key_join(resid, profile, keys, extra=["hod"])
-        spread = (resid.groupBy(*keys)
-                  .agg(F.sqrt(F.avg(F.pow(F.col("r") - F.coalesce("season", F.lit(0.0)), 2))).alias("sd")))
-        model = _key_join(fit, spread, keys)
-        step = _key_join(_key_join(future, model, keys), profile, keys, extra=["hod"])
-        single = F.col("n") == 1
-        point = F.when(single, F.col("only")).otherwise(
-            F.col("a") + F.col("b") * F.col("t") + F.coalesce("season", F.lit(0.0)))
-        step = step.select(*keys, "ds",
-                           F.greatest(point, F.lit(0.0)).alias(f"{v}_forecast"),
-                           F.when(~single, F.greatest(point - z * F.col("sd"), F.lit(0.0))).alias(f"{v}_lower"),
-                           F.when(~single, F.greatest(point + z * F.col("sd"), F.lit(0.0))).alias(f"{v}_upper"))
-        out = _key_join(out, step, keys, extra=["ds"])
+        point = F.when(single, F.col(f"only_{v}")).otherwise(
+            F.col(f"a_{v}") + F.col(f"b_{v}") * F.col("t") + F.coalesce(f"s_{v}", F.lit(0.0)))
+        sd = F.col(f"sd_{v}")
+        columns += [F.greatest(point, F.lit(0.0)).alias(f"{v}_forecast"),
+                    F.when(~single, F.greatest(point - z * sd, F.lit(0.0))).alias(f"{v}_lower"),
+                    F.when(~single, F.greatest(point + z * sd, F.lit(0.0))).alias(f"{v}_upper")]
+    out = step.select(*keys, "ds", *columns)
     return (out.select(*series_keys, "ds",
                        *[f"{v}_{s}" for v in values for s in ("forecast", "lower", "upper")])
             .orderBy(*[F.col(k).asc_nulls_first() for k in series_keys], "ds"))
