@@ -86,6 +86,8 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+# The *_SQL constants state each query's expected rows in DuckDB SQL over the
+# landing tables; the tests compare the Spark results with them.
 ROW_COUNTS_SQL = """
 SELECT 'netflow_v9' AS table_name, COUNT(*) AS row_count FROM netflow_v9
 UNION ALL SELECT 'event_logs', COUNT(*) FROM event_logs

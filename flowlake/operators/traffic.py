@@ -30,6 +30,8 @@ def top_talkers(flows: DataFrame, now=None, k: int = 10) -> DataFrame:
     return top(agg, k, desc_last("total_bytes"), *asc_first("src_ip", "dst_ip", "protocol_name"))
 
 
+# The *_SQL constants state each query's expected rows in DuckDB SQL over the
+# landing tables; the tests compare the Spark results with them.
 TOP_TALKERS_SQL = """
 SELECT src_ip, dst_ip, protocol_name, COUNT(*) AS flow_count,
        CAST(SUM(in_bytes) AS BIGINT) AS total_bytes, CAST(SUM(in_packets) AS BIGINT) AS total_packets

@@ -54,7 +54,7 @@ def backfill_ocsf(flows: DataFrame, target: str, mode: str = "append", now=None,
                   fmt: str = "parquet", **names) -> None:
     """Map every flow row to a nested OCSF event and write it to ``target``.
 
-    Appending twice doubles every event (the reference behaviour of a rerun);
+    Appending twice doubles every event, as rerunning a plain insert does;
     ``mode="overwrite"`` keeps one copy. A ``rebalance`` hint evens out the
     written file sizes.
     """
@@ -144,6 +144,8 @@ def apply_preset(spark: SparkSession, tables_dir: str, preset: str | None = None
     return outputs[spec["gold"][-1]["output"]]
 
 
+# The *_SQL constants state each query's expected rows in DuckDB SQL over the
+# landing tables; the tests compare the Spark results with them.
 def _private_sql(column: str, profile: str) -> str:
     return "(" + " OR ".join(f"starts_with({column}, '{p}')"
                              for p in addresses.PROFILES[profile]) + ")"

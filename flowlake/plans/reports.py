@@ -156,7 +156,7 @@ def security_posture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect.security_posture(flows_of(spark, tables_dir))
 
 
-# -- reference SQL for the reports over OCSF events --------------------------
+# -- expected results in DuckDB SQL for the reports over OCSF events ---------
 
 def _private_sql(column: str, prefixes) -> str:
     return "(" + " OR ".join(f"starts_with({column}, '{p}')" for p in prefixes) + ")"

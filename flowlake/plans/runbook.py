@@ -38,6 +38,8 @@ def approx_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_hourly_traffic(flows_of(spark, tables_dir))
 
 
+# The *_SQL constants state each query's expected rows in DuckDB SQL over the
+# landing tables; the tests compare the Spark results with them.
 CLASSIFY_CONVERSATIONS_SQL = """
 WITH g AS (
   SELECT src_ip, dst_ip, dst_port, protocol_name, COUNT(*) AS flow_count, SUM(in_bytes) AS bytes,

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB and compare with Spark rows."""
+"""Comparison helpers: run expected-result SQL in DuckDB and compare with Spark rows."""
 
 from __future__ import annotations
 

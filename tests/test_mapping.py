@@ -1,4 +1,4 @@
-"""Lookups, presets, de-duplication and OCSF-derived reports agree with reference SQL."""
+"""Lookups, presets, de-duplication and OCSF-derived reports agree with their SQL statements."""
 
 import json
 
