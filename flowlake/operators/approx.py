@@ -29,15 +29,15 @@ def approx_distinct(column: str, lg_k: int = LG_K, text: bool = False):
     return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k))
 
 
-def approx_port_scans(flows: DataFrame, threshold: int = 20, high: int = 50, critical: int = 100,
-                      lg_k: int = LG_K) -> DataFrame:
+def approx_port_scans(flows: DataFrame, threshold: int = 20, medium: int = 20, high: int = 50,
+                      critical: int = 100, lg_k: int = LG_K) -> DataFrame:
     """Every source whose estimated distinct destination ports exceed ``threshold``."""
     agg = (flows.groupBy("src_ip")
            .agg(approx_distinct("dst_port", lg_k).alias("est_dst_ports"),
                 F.count(F.lit(1)).alias("flow_count"))
            .where(F.col("est_dst_ports") > threshold))
     return agg.select("src_ip", "est_dst_ports", "flow_count",
-                      scan_risk(F.col("est_dst_ports"), threshold, high, critical).alias("scan_risk"))
+                      scan_risk(F.col("est_dst_ports"), medium, high, critical).alias("scan_risk"))
 
 
 def approx_hourly_traffic(flows: DataFrame, lg_k: int = LG_K) -> DataFrame:
