@@ -17,7 +17,7 @@ from flowlake.plans.reports import DEFAULT_NOW
 from flowlake.session import ensure_utc, run_dir
 from flowlake.sources import payloads as payload_source
 from flowlake.sources import netflow_v5, sinks, syslog
-from flowlake.sources.tables import scan_table
+from flowlake.sources.tables import scan_table, spread
 
 LANDING_NAMES = {"netflow_v9": schemas.FLOW_NAMES, "event_logs": schemas.LOG_NAMES,
                  "snmp_traps": schemas.TRAP_NAMES}
@@ -27,7 +27,7 @@ QUARANTINE_COLUMNS = "payload_id bigint, metric_index int, target string, reason
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return scan_table(spark, "metric_payloads", tables_dir)
+    return spread(scan_table(spark, "metric_payloads", tables_dir))
 
 
 def stage_metrics(payloads: DataFrame, staging: str) -> DataFrame:
@@ -166,7 +166,7 @@ COLLECTOR_NAME = "flowlake-collector"
 
 def decode_netflow_v5(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return netflow_v5.decode_netflow_v5(scan_table(spark, "flow_datagrams", tables_dir))
+    return netflow_v5.decode_netflow_v5(spread(scan_table(spark, "flow_datagrams", tables_dir)))
 
 
 def ingest_datagrams(datagrams: DataFrame, flows_target: str, quarantine: str, now=None,
@@ -181,14 +181,14 @@ def datagram_ingest_job(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -
     """Decode every captured datagram into a new flow table and return the rows appended."""
     ensure_utc(spark)
     folder = run_dir(spark, "datagram-ingest")
-    ingest_datagrams(scan_table(spark, "flow_datagrams", tables_dir), f"{folder}/netflow_v9",
+    ingest_datagrams(spread(scan_table(spark, "flow_datagrams", tables_dir)), f"{folder}/netflow_v9",
                      f"{folder}/quarantine", now)
     return spark.read.parquet(f"{folder}/netflow_v9")
 
 
 def parse_syslog_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    frames = scan_table(spark, "syslog_frames", tables_dir)
+    frames = spread(scan_table(spark, "syslog_frames", tables_dir))
     return syslog.parse_syslog(frames).select("frame_id", "parsed", *syslog.PARSED_COLUMNS)
 
 
@@ -208,6 +208,6 @@ def syslog_ingest_job(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) ->
     """Parse every received frame into a new log table and return the rows appended."""
     ensure_utc(spark)
     folder = run_dir(spark, "syslog-ingest")
-    ingest_frames(scan_table(spark, "syslog_frames", tables_dir), f"{folder}/event_logs",
+    ingest_frames(spread(scan_table(spark, "syslog_frames", tables_dir)), f"{folder}/event_logs",
                   f"{folder}/quarantine", now)
     return spark.read.parquet(f"{folder}/event_logs")

@@ -25,3 +25,16 @@ def scan_table(spark: SparkSession, name: str, tables_dir: str | None = None,
 
 def landing_tables(spark: SparkSession, tables_dir: str | None = None) -> dict[str, DataFrame]:
     return {name: scan_table(spark, name, tables_dir) for name in LANDING_TABLES}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
+
+    CPU-heavy decoding (JSON, binary records, regular expressions) of a table
+    stored in a few large files would otherwise run on a few tasks; an even
+    round-robin shuffle of the raw rows keeps every core busy and cannot skew.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
