@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlake.functions import gb, ip_type, mb, service_name
-from flowlake.operators.common import as_time, asc_first, desc_last, since, top
+from flowlake.operators.common import asc_first, desc_last, since, top
 
 
 def hour_label(ts: str = "ingestion_time"):
