@@ -211,3 +211,69 @@ def syslog_ingest_job(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) ->
     ingest_frames(spread(scan_table(spark, "syslog_frames", tables_dir)), f"{folder}/event_logs",
                   f"{folder}/quarantine", now)
     return spark.read.parquet(f"{folder}/event_logs")
+
+
+# The *_SQL constants state each query's expected rows in DuckDB SQL over the
+# landing tables; the tests compare the Spark results with them.
+
+SPLIT_MALFORMED_PAYLOADS_SQL = """
+SELECT payload_id, received_at, body FROM metric_payloads WHERE NOT json_valid(body)
+"""
+
+
+def _v5_field(offset: int, width: int, record: bool = True) -> str:
+    start = f"49 + 96 * record_index + {2 * offset}" if record else str(2 * offset + 1)
+    return f"CAST(CAST('0x' || substring(h, {start}, {2 * width}) AS UBIGINT) AS BIGINT)"
+
+
+def _v5_ip(offset: int) -> str:
+    return " || '.' || ".join(f"CAST({_v5_field(offset + i, 1)} AS VARCHAR)" for i in range(4))
+
+
+_V5_RECORDS = f"""
+WITH d AS (
+  SELECT datagram_id, exporter, hex(packet) AS h, octet_length(packet) AS len FROM flow_datagrams
+), hd AS (
+  SELECT *, {_v5_field(0, 2, False)} AS version, {_v5_field(2, 2, False)} AS cnt,
+         {_v5_field(4, 4, False)} AS uptime, {_v5_field(8, 4, False)} AS secs,
+         {_v5_field(12, 4, False)} AS nsecs
+  FROM d WHERE len >= 24
+), v AS (
+  SELECT *, unnest(range(cnt)) AS record_index
+  FROM hd WHERE version = 5 AND cnt BETWEEN 1 AND 30 AND len = 24 + 48 * cnt
+), r AS (
+  SELECT datagram_id, CAST(record_index AS INTEGER) AS record_index, exporter,
+         {_v5_ip(0)} AS src_ip, {_v5_ip(4)} AS dst_ip, {_v5_ip(8)} AS next_hop,
+         CAST({_v5_field(12, 2)} AS INTEGER) AS input_snmp, CAST({_v5_field(14, 2)} AS INTEGER) AS output_snmp,
+         {_v5_field(16, 4)} AS in_packets, {_v5_field(20, 4)} AS in_bytes,
+         secs * 1000 + nsecs // 1000000 AS export_ms, uptime,
+         {_v5_field(24, 4)} AS first_up, {_v5_field(28, 4)} AS last_up,
+         CAST({_v5_field(32, 2)} AS INTEGER) AS src_port, CAST({_v5_field(34, 2)} AS INTEGER) AS dst_port,
+         CAST({_v5_field(37, 1)} AS INTEGER) AS tcp_flags, CAST({_v5_field(38, 1)} AS INTEGER) AS protocol,
+         CAST({_v5_field(39, 1)} AS INTEGER) AS tos, CAST({_v5_field(40, 2)} AS INTEGER) AS src_as,
+         CAST({_v5_field(42, 2)} AS INTEGER) AS dst_as, CAST({_v5_field(44, 1)} AS INTEGER) AS src_mask,
+         CAST({_v5_field(45, 1)} AS INTEGER) AS dst_mask
+  FROM v
+), t AS (
+  SELECT *, export_ms - (((uptime - first_up) % 4294967296) + 4294967296) % 4294967296 AS flow_start_ms,
+         export_ms - (((uptime - last_up) % 4294967296) + 4294967296) % 4294967296 AS flow_end_ms
+  FROM r
+)"""
+
+DECODE_NETFLOW_V5_SQL = _V5_RECORDS + """
+SELECT datagram_id, record_index, exporter, src_ip, dst_ip, next_hop, input_snmp, output_snmp,
+       in_packets, in_bytes, flow_start_ms, flow_end_ms, src_port, dst_port, tcp_flags, protocol, tos,
+       src_as, dst_as, src_mask, dst_mask
+FROM t
+"""
+
+DATAGRAM_INGEST_JOB_SQL = _V5_RECORDS + f"""
+SELECT src_ip, dst_ip, src_port, dst_port, protocol,
+       CASE protocol WHEN 6 THEN 'tcp' WHEN 17 THEN 'udp' WHEN 1 THEN 'icmp' END AS protocol_name,
+       in_bytes, in_packets,
+       (((flow_end_ms - flow_start_ms) % 4294967296) + 4294967296) % 4294967296 AS flow_duration_ms,
+       src_as, dst_as, input_snmp, output_snmp, next_hop, tcp_flags, tos, exporter AS agent_host,
+       flow_start_ms, flow_end_ms, TIMESTAMPTZ '{DEFAULT_NOW}+00' AS ingestion_time,
+       '{COLLECTOR_NAME}' AS host
+FROM t
+"""

@@ -157,3 +157,76 @@ def daily_runbook(spark: SparkSession, tables_dir: str, model=None) -> DataFrame
         outputs["posture_summary"] = triage.generate_text(
             outputs["posture_digest"], "prompt", model, "security_posture_summary", temperature=0.2)
     return _write_reports(spark, run_dir(spark, "daily-runbook"), outputs)
+
+
+_THREATS_SQL = """
+SELECT src_ip, COUNT(DISTINCT dst_port) AS unique_ports, COUNT(DISTINCT dst_ip) AS unique_targets,
+       COUNT(*) AS flows, ROUND(CAST(SUM(in_bytes) AS DOUBLE) / 1048576.0, 1) AS total_mb,
+       CASE WHEN starts_with(src_ip, '10.') OR starts_with(src_ip, '192.168.') THEN 'Internal'
+            ELSE 'External' END AS ip_type
+FROM netflow_v9
+GROUP BY src_ip
+HAVING COUNT(DISTINCT dst_port) > 50 OR SUM(in_bytes) > 100000000
+ORDER BY unique_ports DESC, src_ip ASC NULLS FIRST
+LIMIT 10
+"""
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+THREAT_DIGEST_SQL = f"""
+WITH t AS ({_THREATS_SQL}), lines AS (
+  SELECT row_number() OVER (ORDER BY unique_ports DESC, src_ip ASC NULLS FIRST) AS rank,
+         'IP: ' || src_ip || ' (' || ip_type || ') - ' || CAST(unique_ports AS VARCHAR) || ' unique ports, '
+           || CAST(unique_targets AS VARCHAR) || ' targets, '
+           || CAST(CAST(total_mb AS DECIMAL(38, 1)) AS VARCHAR) || ' MB transferred, '
+           || CAST(flows AS VARCHAR) || ' flows' AS line
+  FROM t
+), f AS (
+  SELECT COALESCE(string_agg(line, chr(10) ORDER BY rank), '') AS findings FROM lines WHERE line IS NOT NULL
+)
+SELECT findings, {_sql_text(triage.THREAT_INSTRUCTION)} || chr(10) || chr(10) || 'FINDINGS:' || chr(10) || findings
+       AS prompt
+FROM f
+"""
+
+
+def _instant_sql(c: str) -> str:
+    text = f"strftime({c} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')"
+    return f"regexp_replace(regexp_replace({text}, '0+$', ''), '\\.$', '')"
+
+
+POSTURE_DIGEST_SQL = f"""
+WITH per_source AS (
+  SELECT src_ip, COUNT(DISTINCT dst_port) AS ports,
+         COUNT(*) FILTER (WHERE dst_port IN (53, 853, 5353)) AS dns
+  FROM netflow_v9 GROUP BY src_ip
+), p AS (
+  SELECT COUNT(*) AS total_flows,
+         ROUND(CAST(SUM(in_bytes) AS DOUBLE) / 1073741824.0, 2) AS total_gb,
+         COUNT(DISTINCT src_ip) AS unique_src_ips, COUNT(DISTINCT dst_ip) AS unique_dst_ips,
+         COUNT(DISTINCT dst_port) AS unique_ports,
+         COUNT(*) FILTER (WHERE dst_port IN (53, 853, 5353)) AS dns_flows,
+         COUNT(*) FILTER (WHERE dst_port = 443) AS https_flows,
+         MIN(ingestion_time) AS first_seen, MAX(ingestion_time) AS last_seen,
+         (SELECT COUNT(*) FROM per_source WHERE ports > 50) AS scan_candidates,
+         (SELECT COUNT(*) FROM per_source WHERE dns > 1000) AS dns_heavy_hitters
+  FROM netflow_v9
+), d AS (
+  SELECT 'TIME WINDOW: ' || {_instant_sql('first_seen')} || ' to ' || {_instant_sql('last_seen')} || chr(10)
+    || 'TOTAL FLOWS: ' || CAST(total_flows AS VARCHAR) || chr(10)
+    || 'TOTAL BANDWIDTH: ' || CAST(CAST(total_gb AS DECIMAL(38, 2)) AS VARCHAR) || ' GB' || chr(10)
+    || 'UNIQUE SOURCE IPs: ' || CAST(unique_src_ips AS VARCHAR) || chr(10)
+    || 'UNIQUE DEST IPs: ' || CAST(unique_dst_ips AS VARCHAR) || chr(10)
+    || 'UNIQUE DEST PORTS: ' || CAST(unique_ports AS VARCHAR) || chr(10)
+    || 'HTTPS FLOWS: ' || CAST(https_flows AS VARCHAR) || ' ('
+    || CAST(CAST(ROUND(100.0 * https_flows / NULLIF(total_flows, 0), 1) AS DOUBLE) AS VARCHAR) || '%)' || chr(10)
+    || 'DNS FLOWS: ' || CAST(dns_flows AS VARCHAR) || chr(10)
+    || 'PORT SCAN CANDIDATES (>50 ports): ' || CAST(scan_candidates AS VARCHAR) || chr(10)
+    || 'DNS HEAVY HITTERS (>1000 queries): ' || CAST(dns_heavy_hitters AS VARCHAR) AS digest
+  FROM p
+)
+SELECT digest, {_sql_text(triage.POSTURE_INSTRUCTION)} || chr(10) || chr(10) || digest AS prompt FROM d
+"""

@@ -61,3 +61,14 @@ def stream_flat_ocsf(spark: SparkSession, tables_dir: str) -> DataFrame:
     flow_streams.stream_flat_ocsf(spark, _source(spark, tables_dir), f"{folder}/network_activity",
                                   f"{folder}/_checkpoints/network_activity").awaitTermination()
     return spark.read.parquet(f"{folder}/network_activity")
+
+
+# The *_SQL constants state each query's expected rows in DuckDB SQL over the
+# landing tables; the tests compare the Spark results with them.
+
+STREAM_BRONZE_COPY_SQL = "SELECT * FROM netflow_v9"
+
+OCSF_STREAMING_JOB_SQL = """
+SELECT 'netflow_stream' AS table_name, COUNT(*) AS row_count FROM netflow_v9
+UNION ALL SELECT 'netflow_ocsf_stream', COUNT(*) FROM netflow_v9
+"""
