@@ -277,3 +277,67 @@ SELECT src_ip, dst_ip, src_port, dst_port, protocol,
        '{COLLECTOR_NAME}' AS host
 FROM t
 """
+
+
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+# DuckDB numbers at most nine groups, so the element groups inside the frame
+# pattern are made non-capturing here; the message is then group 8.
+_FRAME_TEXT = syslog.FRAME.replace(syslog._ELEMENT, syslog._ELEMENT.replace("\\[(", "\\[(?:").replace(")((?:", ")(?:(?:"))
+_FRAME = _sql_literal(_FRAME_TEXT)
+_FRAME_WITH_MESSAGE = _sql_literal(_FRAME_TEXT.replace("(?: (.*))?$", " (.*)$"))
+_ELEMENT = _sql_literal(syslog._ELEMENT)
+_PARAM = _sql_literal(syslog._PARAM)
+_SD_JSON = (
+    "'{' || array_to_string(list_transform(regexp_extract_all(sd, " + _ELEMENT + ", 0), "
+    "lambda e: CAST(to_json(regexp_extract(e, '^\\[([^\\s\\]=]+)', 1)) AS VARCHAR) || ':{' || "
+    "array_to_string(list_transform(regexp_extract_all(e, " + _PARAM + ", 0), "
+    "lambda p: CAST(to_json(regexp_extract(p, " + _PARAM + ", 1)) AS VARCHAR) || ':' || "
+    "CAST(to_json(regexp_replace(regexp_extract(p, " + _PARAM + ", 2), '\\\\([\"\\\\\\]])', '\\1', 'g')) AS VARCHAR)"
+    "), ',') || '}'), ',') || '}'"
+)
+_NAMES = ("[" + ", ".join(_sql_literal(n) for n in syslog.SEVERITY_NAMES) + "]",
+          "[" + ", ".join(_sql_literal(n) for n in syslog.FACILITY_NAMES) + "]")
+
+_PARSED_FRAMES = f"""
+WITH g AS (
+  SELECT frame_id, peer, frame, regexp_full_match(frame, {_FRAME}) AS matched,
+         TRY_CAST(regexp_extract(frame, {_FRAME}, 1) AS INTEGER) AS pri,
+         regexp_extract(frame, {_FRAME}, 2) AS ts, regexp_extract(frame, {_FRAME}, 3) AS hostname,
+         regexp_extract(frame, {_FRAME}, 4) AS app_name, regexp_extract(frame, {_FRAME}, 5) AS proc_id,
+         regexp_extract(frame, {_FRAME}, 6) AS msg_id, regexp_extract(frame, {_FRAME}, 7) AS sd,
+         CASE WHEN regexp_full_match(frame, {_FRAME_WITH_MESSAGE})
+              THEN regexp_replace(regexp_extract(frame, {_FRAME}, 8), '^' || chr(65279), '') END AS message
+  FROM syslog_frames
+), p AS (
+  SELECT *, matched AND pri <= 191 AS parsed FROM g
+)"""
+
+PARSE_SYSLOG_FRAMES_SQL = _PARSED_FRAMES + f"""
+SELECT frame_id, parsed,
+       CASE WHEN parsed THEN pri % 8 END AS severity,
+       CASE WHEN parsed THEN list_extract({_NAMES[0]}, pri % 8 + 1) END AS severity_name,
+       CASE WHEN parsed THEN pri // 8 END AS facility,
+       CASE WHEN parsed THEN list_extract({_NAMES[1]}, pri // 8 + 1) END AS facility_name,
+       CASE WHEN parsed THEN NULLIF(hostname, '-') END AS hostname,
+       CASE WHEN parsed THEN NULLIF(app_name, '-') END AS app_name,
+       CASE WHEN parsed THEN NULLIF(proc_id, '-') END AS proc_id,
+       CASE WHEN parsed THEN NULLIF(msg_id, '-') END AS msg_id,
+       CASE WHEN parsed THEN message END AS message,
+       CASE WHEN parsed AND sd <> '-' THEN {_SD_JSON} END AS structured_data,
+       CASE WHEN parsed AND ts <> '-' THEN CAST(ts AS TIMESTAMPTZ) END AS event_timestamp
+FROM p
+"""
+
+SYSLOG_INGEST_JOB_SQL = _PARSED_FRAMES + f"""
+SELECT pri % 8 AS severity, list_extract({_NAMES[0]}, pri % 8 + 1) AS severity_name,
+       pri // 8 AS facility, list_extract({_NAMES[1]}, pri // 8 + 1) AS facility_name,
+       NULLIF(hostname, '-') AS hostname, NULLIF(app_name, '-') AS app_name,
+       NULLIF(proc_id, '-') AS proc_id, NULLIF(msg_id, '-') AS msg_id, message,
+       CASE WHEN sd <> '-' THEN {_SD_JSON} END AS structured_data,
+       CASE WHEN ts <> '-' THEN CAST(ts AS TIMESTAMPTZ) END AS event_timestamp,
+       TIMESTAMPTZ '{DEFAULT_NOW}+00' AS ingestion_time, '{COLLECTOR_NAME}' AS host, peer AS source
+FROM p WHERE parsed
+"""

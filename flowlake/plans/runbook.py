@@ -230,3 +230,63 @@ WITH per_source AS (
 )
 SELECT digest, {_sql_text(triage.POSTURE_INSTRUCTION)} || chr(10) || chr(10) || digest AS prompt FROM d
 """
+
+
+def _forecast_sql(keyed: bool, values: list[str], hours: int, width: float) -> str:
+    """DuckDB SQL of the forecast: zero-filled hours, line fit, hour-of-day profile, interval."""
+    from statistics import NormalDist
+
+    z = repr(NormalDist().inv_cdf((1 + width) / 2))
+    key = "protocol_name" if keyed else "0"
+    same = "a.k IS NOT DISTINCT FROM b.k"
+    sums = {"flow_count": "CAST(COUNT(*) AS DOUBLE)",
+            "total_gb": "CAST(SUM(in_bytes) AS DOUBLE) / 1073741824.0"}
+    fits = ", ".join(f"regr_slope({v}, t) AS b_{v}, regr_intercept({v}, t) AS a_{v}, MAX({v}) AS m_{v}"
+                     for v in values)
+    resid = ", ".join(f"{v} - (a_{v} + b_{v} * t) AS r_{v}" for v in values)
+    prof = ", ".join(f"AVG(r_{v}) AS s_{v}" for v in values)
+    sd = ", ".join(f"SQRT(AVG(POWER(r_{v} - COALESCE(s_{v}, 0), 2))) AS sd_{v}" for v in values)
+    outs = []
+    for v in values:
+        point = f"(a_{v} + b_{v} * t + COALESCE(s_{v}, 0))"
+        outs.append(f"GREATEST(CASE WHEN n = 1 THEN m_{v} ELSE {point} END, 0) AS {v}_forecast")
+        outs.append(f"CASE WHEN n > 1 THEN GREATEST({point} - {z} * sd_{v}, 0) END AS {v}_lower")
+        outs.append(f"CASE WHEN n > 1 THEN GREATEST({point} + {z} * sd_{v}, 0) END AS {v}_upper")
+    horizon = ("(SELECT MAX(ds) FROM obs)" if keyed else "last") + f" + INTERVAL {hours} HOUR"
+    return f"""
+WITH obs AS (
+  SELECT {key} AS k, date_trunc('hour', ingestion_time) AS ds,
+         {", ".join(f"{sums[v]} AS {v}" for v in values)}
+  FROM netflow_v9 WHERE ingestion_time IS NOT NULL GROUP BY 1, 2
+), bounds AS (
+  SELECT k, MIN(ds) AS first, MAX(ds) AS last FROM obs GROUP BY k
+), grid AS (
+  SELECT k, first, unnest(generate_series(first, last, INTERVAL 1 HOUR)) AS ds FROM bounds
+), filled AS (
+  SELECT a.k, a.ds, (epoch(a.ds) - epoch(a.first)) / 3600.0 AS t, hour(a.ds AT TIME ZONE 'UTC') AS hod,
+         {", ".join(f"COALESCE(b.{v}, 0.0) AS {v}" for v in values)}
+  FROM grid a LEFT JOIN obs b ON {same} AND a.ds = b.ds
+), fit AS (
+  SELECT k, COUNT(*) AS n, {fits} FROM filled GROUP BY k
+), resid AS (
+  SELECT a.k, a.hod, b.n, {resid} FROM filled a JOIN fit b ON {same}
+), prof AS (
+  SELECT k, hod, {prof} FROM resid WHERE n >= {forecast.SEASONAL_MIN_POINTS} GROUP BY k, hod
+), spread AS (
+  SELECT a.k, {sd} FROM resid a LEFT JOIN prof b ON {same} AND a.hod = b.hod GROUP BY a.k
+), future AS (
+  SELECT k, first, unnest(generate_series(last + INTERVAL 1 HOUR, {horizon}, INTERVAL 1 HOUR)) AS ds
+  FROM bounds
+), steps AS (
+  SELECT a.k, a.ds, (epoch(a.ds) - epoch(a.first)) / 3600.0 AS t, hour(a.ds AT TIME ZONE 'UTC') AS hod
+  FROM future a
+)
+SELECT {"a.k AS protocol_name, " if keyed else ""}a.ds, {", ".join(outs)}
+FROM steps a JOIN fit f ON f.k IS NOT DISTINCT FROM a.k JOIN spread s ON s.k IS NOT DISTINCT FROM a.k
+LEFT JOIN prof p ON p.k IS NOT DISTINCT FROM a.k AND p.hod = a.hod
+ORDER BY {"a.k ASC NULLS FIRST, " if keyed else ""}a.ds
+"""
+
+
+FORECAST_TRAFFIC_SQL = _forecast_sql(False, ["flow_count", "total_gb"], 12, 0.95)
+FORECAST_BY_PROTOCOL_SQL = _forecast_sql(True, ["flow_count"], 12, 0.90)

@@ -21,3 +21,28 @@ CASES = [
 def test_matches_sql(spark, request, job, sql, ordered, which):
     tables_dir = request.getfixturevalue(which)
     assert_rows_equal(rows_of_spark(job(spark, tables_dir)), rows_of_sql(tables_dir, sql), ordered)
+
+
+@pytest.mark.parametrize("job,sql", [(runbook.forecast_traffic, runbook.FORECAST_TRAFFIC_SQL),
+                                     (runbook.forecast_by_protocol, runbook.FORECAST_BY_PROTOCOL_SQL)],
+                         ids=["forecast_traffic", "forecast_by_protocol"])
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_forecast_matches_sql(spark, request, job, sql, which):
+    tables_dir = request.getfixturevalue(which)
+    got, want = rows_of_spark(job(spark, tables_dir)), rows_of_sql(tables_dir, sql)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert abs(a - b) <= 1e-6 * max(1.0, abs(b)), (g, w)
+            else:
+                assert a == b, (g, w)
+
+
+@pytest.mark.parametrize("job,sql", [(ingest.parse_syslog_frames, ingest.PARSE_SYSLOG_FRAMES_SQL),
+                                     (ingest.syslog_ingest_job, ingest.SYSLOG_INGEST_JOB_SQL)],
+                         ids=["parse_syslog_frames", "syslog_ingest_job"])
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_syslog_matches_sql(spark, request, job, sql, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_rows_equal(rows_of_spark(job(spark, tables_dir)), rows_of_sql(tables_dir, sql), ordered=False)
