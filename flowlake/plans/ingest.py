@@ -341,3 +341,29 @@ SELECT pri % 8 AS severity, list_extract({_NAMES[0]}, pri % 8 + 1) AS severity_n
        TIMESTAMPTZ '{DEFAULT_NOW}+00' AS ingestion_time, '{COLLECTOR_NAME}' AS host, peer AS source
 FROM p WHERE parsed
 """
+
+
+_METRICS_SQL = """
+WITH p AS (
+  SELECT payload_id, CAST(body AS JSON) AS doc FROM metric_payloads WHERE json_valid(body)
+), a AS (
+  SELECT payload_id,
+         CASE WHEN json_type(doc) = 'OBJECT' AND json_type(doc, '$.metrics') = 'ARRAY'
+                THEN json_extract(doc, '$.metrics')
+              WHEN json_type(doc) = 'ARRAY' THEN doc
+              WHEN json_type(doc) = 'OBJECT' THEN CAST('[' || CAST(doc AS VARCHAR) || ']' AS JSON)
+         END AS arr
+  FROM p
+), m AS (
+  SELECT payload_id, CAST(i AS INTEGER) AS metric_index, json_extract(arr, '$[' || i || ']') AS metric
+  FROM (SELECT payload_id, arr, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS i FROM a WHERE arr IS NOT NULL)
+)"""
+
+ROUTE_METRIC_KINDS_SQL = _METRICS_SQL + """
+SELECT payload_id, metric_index, kind,
+       CASE kind WHEN 'netflow' THEN 'netflow_v9' WHEN 'syslog' THEN 'event_logs'
+                 WHEN 'snmp_trap' THEN 'snmp_traps' END AS target
+FROM (SELECT *, json_extract_string(metric, '$.tags.telemetry_type') AS kind
+      FROM m WHERE json_type(metric) = 'OBJECT')
+WHERE kind IN ('netflow', 'syslog', 'snmp_trap')
+"""

@@ -57,6 +57,15 @@ def payload_outputs(stream: DataFrame) -> dict[str, DataFrame]:
     return outputs
 
 
+def trigger_for(mode: str = "triggered", interval: str = "10 seconds") -> dict:
+    """``triggered`` drains what is available and stops; ``continuous`` runs every ``interval``."""
+    if mode == "triggered":
+        return {"availableNow": True}
+    if mode == "continuous":
+        return {"processingTime": interval}
+    raise ValueError(f"mode must be triggered or continuous, not {mode!r}")
+
+
 def _start_all(outputs: dict[str, DataFrame], base: str, trigger: dict | None) -> list[StreamingQuery]:
     return [start_sink(df, f"{base}/{name}", f"{base}/_checkpoints/{name}", trigger, name=None)
             for name, df in outputs.items()]

@@ -46,3 +46,10 @@ def test_forecast_matches_sql(spark, request, job, sql, which):
 def test_syslog_matches_sql(spark, request, job, sql, which):
     tables_dir = request.getfixturevalue(which)
     assert_rows_equal(rows_of_spark(job(spark, tables_dir)), rows_of_sql(tables_dir, sql), ordered=False)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_routing_matches_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_rows_equal(rows_of_spark(ingest.route_metric_kinds(spark, tables_dir)),
+                      rows_of_sql(tables_dir, ingest.ROUTE_METRIC_KINDS_SQL), ordered=False)

@@ -55,3 +55,17 @@ def test_restart_adds_only_new_rows(spark, odd, tmp_path):
     flow_streams.resume_pipeline(spark, landing, base)
     assert spark.read.parquet(f"{base}/v1/netflow_stream").count() == flows.count()
     assert spark.read.parquet(f"{base}/v1/netflow_ocsf_stream").count() == flows.count()
+
+
+def test_continuous_payload_stream_stops_cleanly(spark, odd, tmp_path):
+    from flowlake.streaming import ingest as ingest_streams
+
+    body = spark.read.parquet(f"{odd}/metric_payloads.parquet").select("payload_id", "body")
+    landing = str(tmp_path / "landing")
+    body.write.partitionBy("payload_id").text(landing)
+    queries = ingest_streams.stream_payload_ingest(spark, landing, str(tmp_path / "tables"),
+                                                   trigger=ingest_streams.trigger_for("continuous", "1 second"))
+    flow_streams.drain(queries)
+    counts = {r.table_name: r.row_count for r in ingest_streams.sink_counts(
+        spark, str(tmp_path / "tables"), ["netflow_v9", "event_logs", "snmp_traps", "quarantine"]).collect()}
+    assert counts["netflow_v9"] > 0 and counts["quarantine"] > 0
