@@ -31,7 +31,10 @@ def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_metrics(payloads: DataFrame, staging: str) -> DataFrame:
-    """Parse every body once and write (payload_id, malformed, metric_index, metric)."""
+    """Parse every body once and write (payload_id, malformed, metric_index, metric).
+
+    ``staging`` must be a new folder; an existing one is an error, never replaced.
+    """
     docs = payload_source.parsed(payloads)
     bad = docs.where(payload_source.malformed()).select(
         "payload_id", F.lit(True).alias("malformed"), F.lit(None).cast("int").alias("metric_index"),
@@ -39,7 +42,7 @@ def stage_metrics(payloads: DataFrame, staging: str) -> DataFrame:
     good = payload_source.metrics_of(docs).select(
         "payload_id", F.lit(False).alias("malformed"), "metric_index", "metric",
         F.lit(None).cast("string").alias("body"))
-    good.unionByName(bad).write.mode("overwrite").parquet(staging)
+    good.unionByName(bad).write.parquet(staging)
     return payloads.sparkSession.read.parquet(staging)
 
 

@@ -55,7 +55,8 @@ def backfill_ocsf(flows: DataFrame, target: str, mode: str = "append", now=None,
     """Map every flow row to a nested OCSF event and write it to ``target``.
 
     Appending twice doubles every event, as rerunning a plain insert does;
-    ``mode="overwrite"`` keeps one copy. A ``rebalance`` hint evens out the
+    ``mode="overwrite"``, only when the caller asks for it, replaces the
+    target's events so one copy remains. A ``rebalance`` hint evens out the
     written file sizes.
     """
     events = ocsf.to_ocsf(flows, profile="batch", now=now, **names)
