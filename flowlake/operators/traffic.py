@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowlake.functions import gb, ip_type, mb, service_name
 from flowlake.operators.common import asc_first, desc_last, since, top
+from flowlake.operators.profiles import CONVERSATION, conversation_profile, source_profile
 
 
 def hour_label(ts: str = "ingestion_time"):
@@ -44,13 +45,14 @@ LIMIT 10
 """
 
 
-CONVERSATION = ("src_ip", "dst_ip", "dst_port", "protocol_name")
-
-
 def top_conversations(flows: DataFrame, k: int = 10) -> DataFrame:
     """Conversations (source, destination, port, protocol) that moved the most bytes."""
-    agg = flows.groupBy(*CONVERSATION).agg(F.sum("in_bytes").alias("total_bytes"))
-    return top(agg, k, desc_last("total_bytes"), *asc_first(*CONVERSATION))
+    return top_conversations_of(conversation_profile(flows), k)
+
+
+def top_conversations_of(profile: DataFrame, k: int = 10) -> DataFrame:
+    rows = profile.select(*CONVERSATION, F.col("bytes").alias("total_bytes"))
+    return top(rows, k, desc_last("total_bytes"), *asc_first(*CONVERSATION))
 
 
 TOP_CONVERSATIONS_SQL = """
@@ -169,14 +171,14 @@ ORDER BY flow_count DESC, protocol_name ASC NULLS FIRST
 
 def top_sources(flows: DataFrame, k: int = 20) -> DataFrame:
     """Source addresses sending the most data, with their fan-out."""
-    agg = (flows.groupBy("src_ip")
-           .agg(F.count(F.lit(1)).alias("flow_count"),
-                mb(F.sum("in_bytes")).alias("total_mb"),
-                F.count_distinct("dst_ip").alias("unique_destinations"),
-                F.count_distinct("dst_port").alias("unique_dst_ports")))
-    agg = agg.select("src_ip", ip_type("src_ip").alias("ip_type"), "flow_count", "total_mb",
-                     "unique_destinations", "unique_dst_ports")
-    return top(agg, k, desc_last("total_mb"), *asc_first("src_ip"))
+    return top_sources_of(source_profile(flows), k)
+
+
+def top_sources_of(profile: DataFrame, k: int = 20) -> DataFrame:
+    rows = profile.select("src_ip", ip_type("src_ip").alias("ip_type"), "flow_count",
+                          mb(F.col("bytes")).alias("total_mb"),
+                          F.col("unique_dst_ips").alias("unique_destinations"), "unique_dst_ports")
+    return top(rows, k, desc_last("total_mb"), *asc_first("src_ip"))
 
 
 TOP_SOURCES_SQL = """

@@ -49,12 +49,15 @@ def threat_lines(threats: DataFrame) -> DataFrame:
     return threats.select(rank.alias("rank"), line.alias("line"))
 
 
-def threat_digest(flows: DataFrame, **thresholds) -> DataFrame:
+def threat_digest(flows: DataFrame, sources: DataFrame | None = None, **thresholds) -> DataFrame:
     """Findings text (one line per top threat, in rank order) and the model prompt.
 
     The window ranks at most ``k`` rows (the top-threats cut), so it is bounded.
+    Pass a source profile as ``sources`` to reuse one.
     """
-    lines = threat_lines(detect.top_threats(flows, **thresholds)).where(F.col("line").isNotNull())
+    threats = (detect.top_threats_of(sources, **thresholds) if sources is not None
+               else detect.top_threats(flows, **thresholds))
+    lines = threat_lines(threats).where(F.col("line").isNotNull())
     findings = F.coalesce(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("rank", "line"))), lambda x: x["line"]), "\n"), F.lit(""))
     digest = lines.agg(findings.alias("findings"))
@@ -62,9 +65,9 @@ def threat_digest(flows: DataFrame, **thresholds) -> DataFrame:
                                               F.col("findings")).alias("prompt"))
 
 
-def posture_digest(flows: DataFrame, **thresholds) -> DataFrame:
+def posture_digest(flows: DataFrame, sources: DataFrame | None = None, **thresholds) -> DataFrame:
     """Labelled posture lines and the executive-summary prompt; NULL if any figure is NULL."""
-    p = detect.security_posture(flows, **thresholds)
+    p = detect.security_posture(flows, sources=sources, **thresholds)
     pct = F.round(F.try_divide(F.col("https_flows") * 100.0, F.col("total_flows")), 1)
     digest = F.concat_ws("\n",
                          F.concat(F.lit("TIME WINDOW: "), _text("first_seen"), F.lit(" to "), _text("last_seen")),
@@ -106,14 +109,15 @@ def describe_conversation() -> Column:
 
 
 def classify_conversations(flows: DataFrame, classifier: Callable | None = None,
-                           min_bytes: int = 5_000_000, k: int = 25) -> DataFrame:
+                           min_bytes: int = 5_000_000, k: int = 25,
+                           conversations: DataFrame | None = None) -> DataFrame:
     """Describe each large conversation and give it one of :data:`RISK_LABELS`.
 
     ``classifier``, when given, maps a pandas Series of descriptions to a Series
     of labels and runs batch-wise in ``mapInPandas``; labels outside the fixed
     set become NULL.
     """
-    groups = detect.large_conversation_groups(flows, min_bytes)
+    groups = detect.large_conversation_groups(flows, min_bytes, conversations)
     top = groups.orderBy(F.col("total_mb").desc_nulls_last(),
                          *[F.col(c).asc_nulls_first() for c in detect.CONVERSATION]).limit(k)
     described = top.withColumn("description", describe_conversation())

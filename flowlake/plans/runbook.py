@@ -121,14 +121,22 @@ def ingestion_validation_job(spark: SparkSession, tables_dir: str, now=None) ->
 def daily_runbook(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
     """The daily NOC/SOC runbook: reports, detections, forecasts, digests and summaries.
 
-    The flow table is scanned by each report (Spark prunes each scan to the
-    columns that report needs). Model-written summaries are produced only when
-    a ``model`` (see :func:`flowlake.operators.triage.generate_text`) is given.
+    The per-source and per-conversation profiles are built once and written
+    first; the eight reports that rank them read those small tables instead of
+    rescanning the flows. The other reports scan the flow table, each pruned to
+    the columns it needs. Model-written summaries are produced only when a
+    ``model`` (see :func:`flowlake.operators.triage.generate_text`) is given.
     """
+    from flowlake.operators import detect, profiles, traffic
     from flowlake.plans import reports
     from flowlake.session import run_dir
 
+    folder = run_dir(spark, "daily-runbook")
     flows = flows_of(spark, tables_dir)
+    profiles.source_profile(flows).write.parquet(f"{folder}/_profiles/sources")
+    profiles.conversation_profile(flows).write.parquet(f"{folder}/_profiles/conversations")
+    sources = spark.read.parquet(f"{folder}/_profiles/sources")
+    conversations = spark.read.parquet(f"{folder}/_profiles/conversations")
     outputs = {
         "table_health": reports.table_health(spark, tables_dir),
         "latest_flows": reports.latest_flows(spark, tables_dir),
@@ -136,27 +144,31 @@ def daily_runbook(spark: SparkSession, tables_dir: str, model=None) -> DataFrame
         "ocsf_consistency": reports.ocsf_consistency(spark, tables_dir),
         "hourly_traffic": reports.hourly_traffic(spark, tables_dir),
         "protocol_share": reports.protocol_share(spark, tables_dir),
-        "top_sources": reports.top_sources(spark, tables_dir),
+        "top_sources": traffic.top_sources_of(sources),
         "top_destinations": reports.top_destinations(spark, tables_dir),
         "top_services": reports.top_services(spark, tables_dir),
+        "top_conversations": traffic.top_conversations_of(conversations),
         "direction_by_protocol": reports.direction_by_protocol(spark, tables_dir),
-        "port_scans": reports.port_scans(spark, tables_dir),
-        "exfiltration": reports.exfiltration(spark, tables_dir),
+        "port_scans": detect.port_scans_of(sources),
+        "exfiltration": detect.exfiltration_of(conversations),
         "dns_anomalies": reports.dns_anomalies(spark, tables_dir),
         "hourly_anomalies": reports.hourly_anomalies(spark, tables_dir),
         "suspicious_inbound": reports.suspicious_inbound(spark, tables_dir),
+        "top_threats": detect.top_threats_of(sources),
+        "large_conversations": detect.large_conversations(flows, conversations=conversations),
+        "security_posture": detect.security_posture(flows, sources=sources),
         "forecast_traffic": forecast.forecast_traffic(flows),
         "forecast_by_protocol": forecast.forecast_by_protocol(flows),
-        "threat_digest": triage.threat_digest(flows),
-        "posture_digest": triage.posture_digest(flows),
-        "classify_conversations": triage.classify_conversations(flows),
+        "threat_digest": triage.threat_digest(flows, sources=sources),
+        "posture_digest": triage.posture_digest(flows, sources=sources),
+        "classify_conversations": triage.classify_conversations(flows, conversations=conversations),
     }
     if model is not None:
         outputs["threat_narrative"] = triage.generate_text(
             outputs["threat_digest"], "prompt", model, "soc_threat_narrative", temperature=0.3)
         outputs["posture_summary"] = triage.generate_text(
             outputs["posture_digest"], "prompt", model, "security_posture_summary", temperature=0.2)
-    return _write_reports(spark, run_dir(spark, "daily-runbook"), outputs)
+    return _write_reports(spark, folder, outputs)
 
 
 _THREATS_SQL = """

@@ -161,3 +161,14 @@ def test_approx_reports_within_five_percent(spark, request, which):
             assert ip not in got
     for ip, r in got.items():
         assert abs(r.est_dst_ports - ports[ip]) <= max(0.05 * ports[ip], 0)
+
+
+def test_daily_runbook_reports_equal_standalone_reports(spark, odd):
+    index = {r.report: r for r in runbook.daily_runbook(spark, odd).collect()}
+    for name in ("top_sources", "port_scans", "exfiltration", "top_threats", "large_conversations",
+                 "top_conversations", "security_posture", "dns_anomalies"):
+        written = spark.read.parquet(index[name].path)
+        standalone = getattr(reports, name)(spark, odd)
+        assert written.exceptAll(standalone).count() == 0 and standalone.exceptAll(written).count() == 0, name
+    digest = spark.read.parquet(index["threat_digest"].path).collect()[0]
+    assert digest.findings == runbook.threat_digest(spark, odd).collect()[0].findings
