@@ -131,10 +131,13 @@ def daily_runbook(spark: SparkSession, tables_dir: str, model=None) -> DataFrame
     from flowlake.plans import reports
     from flowlake.session import run_dir
 
+    from concurrent.futures import ThreadPoolExecutor
+
     folder = run_dir(spark, "daily-runbook")
     flows = flows_of(spark, tables_dir)
-    profiles.source_profile(flows).write.parquet(f"{folder}/_profiles/sources")
-    profiles.conversation_profile(flows).write.parquet(f"{folder}/_profiles/conversations")
+    built = {"sources": profiles.source_profile(flows), "conversations": profiles.conversation_profile(flows)}
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda item: item[1].write.parquet(f"{folder}/_profiles/{item[0]}"), built.items()))
     sources = spark.read.parquet(f"{folder}/_profiles/sources")
     conversations = spark.read.parquet(f"{folder}/_profiles/conversations")
     outputs = {
@@ -168,7 +171,7 @@ def daily_runbook(spark: SparkSession, tables_dir: str, model=None) -> DataFrame
             outputs["threat_digest"], "prompt", model, "soc_threat_narrative", temperature=0.3)
         outputs["posture_summary"] = triage.generate_text(
             outputs["posture_digest"], "prompt", model, "security_posture_summary", temperature=0.2)
-    return _write_reports(spark, folder, outputs)
+    return _write_reports(spark, folder, outputs, parallelism=6)
 
 
 _THREATS_SQL = """
