@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlake.operators import detect, health, traffic
-from flowlake.operators.ocsf import to_ocsf
+from flowlake.functions.addresses import PROFILES
+from flowlake.operators.ocsf import VENDOR_NAME, to_ocsf
 from flowlake.session import ensure_utc
 from flowlake.sources.tables import landing_tables, scan_table
 
@@ -162,8 +163,8 @@ def _private_sql(column: str, prefixes) -> str:
     return "(" + " OR ".join(f"starts_with({column}, '{p}')" for p in prefixes) + ")"
 
 
-_BATCH = ("10.", "192.168.", "172.16.")
-_STREAM = ("10.", "192.168.", "172.16.", "172.17.", "172.18.", "172.19.", "172.2", "172.30.", "172.31.")
+_BATCH = PROFILES["batch"]
+_STREAM = PROFILES["stream"]
 
 
 def _direction_names_sql(prefixes) -> str:
@@ -208,7 +209,7 @@ def _asc(columns) -> str:
 
 _EVENT_COLUMNS = f"""src_ip, src_port, dst_ip, dst_port, lower(protocol_name) AS protocol,
        {_direction_names_sql(_BATCH)} AS direction, in_bytes AS bytes_in, in_packets AS packets_in,
-       'Cisco' AS vendor"""
+       '{VENDOR_NAME}' AS vendor"""
 
 LATEST_EVENTS_SQL = f"""
 SELECT date_trunc('millisecond', COALESCE(ingestion_time, TIMESTAMPTZ '2026-04-20 00:00:00+00'))
