@@ -97,6 +97,7 @@ def payload_ingest_job(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) ->
 
 
 def unwrap_metric_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per metric of every landed payload."""
     return payload_source.unwrap_batches(_payloads(spark, tables_dir))
 
 
@@ -109,6 +110,7 @@ def split_malformed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_metric_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics routed to their landing table by telemetry type."""
     metrics = payload_source.metrics_of(_payloads(spark, tables_dir))
     return ingest.route_metrics(metrics).select("payload_id", "metric_index", "kind", "target")
 
@@ -120,6 +122,7 @@ COLLECTOR_HOST = "flowlake-collector"
 
 def tag_metrics(spark: SparkSession, tables_dir: str, global_tags=None, host=COLLECTOR_HOST,
                 now=DEFAULT_NOW) -> DataFrame:
+    """Metrics with the collector's global tags, host and ingestion-time text."""
     metrics = payload_source.metrics_of(_payloads(spark, tables_dir))
     tags = COLLECTOR_TAGS if global_tags is None else global_tags
     return ingest.tag_metrics(metrics, tags, host, now)
@@ -132,18 +135,22 @@ def _typed_job(spark: SparkSession, tables_dir: str, target: str, now) -> DataFr
 
 
 def flows_from_payloads(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Netflow metrics typed as flow rows."""
     return _typed_job(spark, tables_dir, "netflow_v9", now)
 
 
 def logs_from_payloads(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Syslog metrics typed as log rows."""
     return _typed_job(spark, tables_dir, "event_logs", now)
 
 
 def traps_from_payloads(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """SNMP trap metrics typed as trap rows."""
     return _typed_job(spark, tables_dir, "snmp_traps", now)
 
 
 def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payload: metrics received, rows sent and errors."""
     return ingest.ingest_counts(_payloads(spark, tables_dir))
 
 
@@ -168,6 +175,7 @@ COLLECTOR_NAME = "flowlake-collector"
 
 
 def decode_netflow_v5(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per record of every valid NetFlow v5 datagram."""
     ensure_utc(spark)
     return netflow_v5.decode_netflow_v5(spread(scan_table(spark, "flow_datagrams", tables_dir)))
 
@@ -190,6 +198,7 @@ def datagram_ingest_job(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -
 
 
 def parse_syslog_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed fields of every syslog frame, with a parsed flag."""
     ensure_utc(spark)
     frames = spread(scan_table(spark, "syslog_frames", tables_dir))
     return syslog.parse_syslog(frames).select("frame_id", "parsed", *syslog.PARSED_COLUMNS)

@@ -47,6 +47,7 @@ def protocol_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_record_json(spark: SparkSession, tables_dir: str, keys=ocsf.RAW_KEYS) -> DataFrame:
+    """Each flow's chosen columns as a JSON record without NULLs."""
     return ocsf.raw_record_json(flows_of(spark, tables_dir), keys)
 
 
@@ -93,26 +94,32 @@ def create_tables(spark: SparkSession, tables_dir: str, database: str | None = N
 
 
 def dedup_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One flow per arrival time and 5-tuple, with a deterministic survivor."""
     return presets.dedup_flows(flows_of(spark, tables_dir))
 
 
 def preset_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze stage of the flow preset over the flow table."""
     return presets.preset_bronze(flows_of(spark, tables_dir))
 
 
 def preset_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver stage (lower-cased protocol, direction) over bronze."""
     return presets.preset_silver(preset_bronze(spark, tables_dir))
 
 
 def preset_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat 32-column OCSF rows over silver."""
     return presets.preset_gold(preset_silver(spark, tables_dir))
 
 
 def largest_flat_events(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Flat OCSF rows that carried the most bytes, without the raw record."""
     return traffic.largest_flat_events(preset_gold(spark, tables_dir), k)
 
 
 def mapping_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count, bytes and sources of the nested and preset mappings."""
     flows = flows_of(spark, tables_dir)
     nested = ocsf.to_ocsf(flows, profile="batch")
     silver = presets.preset_silver(presets.preset_bronze(flows))

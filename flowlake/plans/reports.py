@@ -20,6 +20,7 @@ DEFAULT_NOW = "2026-04-20 00:00:00"
 
 
 def flows_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flow table as a lazy scan, in a UTC session."""
     ensure_utc(spark)
     return scan_table(spark, "netflow_v9", tables_dir)
 
@@ -41,38 +42,46 @@ def stream_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- ingestion checks -------------------------------------------------------
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each landing table."""
     ensure_utc(spark)
     return health.row_counts(landing_tables(spark, tables_dir))
 
 
 def freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest arrival time in each landing table."""
     ensure_utc(spark)
     return health.freshness(landing_tables(spark, tables_dir))
 
 
 def ingestion_rate(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Flows per minute over the thirty minutes before ``now``."""
     return health.ingestion_rate(flows_of(spark, tables_dir), now)
 
 
 def table_health(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Rows, time span and gigabytes of the flow table and its OCSF events."""
     flows = flows_of(spark, tables_dir)
     return health.table_health(flows, to_ocsf(flows, profile="batch", now=now))
 
 
 def ocsf_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per OCSF label combination (one row for a sound mapping)."""
     return health.ocsf_consistency(batch_events(spark, tables_dir))
 
 
 def top_talkers(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Ten source, destination and protocol groups with the most bytes in the last hour."""
     return traffic.top_talkers(flows_of(spark, tables_dir), now)
 
 
 def syslog_by_severity(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Recent syslog messages per severity name and host."""
     ensure_utc(spark)
     return traffic.syslog_by_severity(scan_table(spark, "event_logs", tables_dir), now)
 
 
 def traps_by_type(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Recent SNMP traps per trap name and agent, with the newest arrival."""
     ensure_utc(spark)
     return traffic.traps_by_type(scan_table(spark, "snmp_traps", tables_dir), now)
 
@@ -80,80 +89,99 @@ def traps_by_type(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> Data
 # -- traffic reports --------------------------------------------------------
 
 def top_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten conversations that moved the most bytes."""
     return traffic.top_conversations(flows_of(spark, tables_dir))
 
 
 def direction_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows, bytes and packets per OCSF traffic direction."""
     return traffic.direction_totals(batch_events(spark, tables_dir))
 
 
 def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly flows, gigabytes, packets and distinct addresses."""
     return traffic.hourly_traffic(flows_of(spark, tables_dir))
 
 
 def protocol_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic per protocol name with its share of all flows."""
     return traffic.protocol_share(flows_of(spark, tables_dir))
 
 
 def top_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty sources sending the most data, with their fan-out."""
     return traffic.top_sources(flows_of(spark, tables_dir))
 
 
 def top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty destinations receiving the most data."""
     return traffic.top_destinations(flows_of(spark, tables_dir))
 
 
 def top_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty-five busiest destination ports and protocols, with service names."""
     return traffic.top_services(flows_of(spark, tables_dir))
 
 
 def direction_by_protocol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """OCSF events per direction and protocol with volume and endpoints."""
     return traffic.direction_by_protocol(stream_events(spark, tables_dir))
 
 
 def latest_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest flow records with their key fields."""
     return traffic.latest_flows(flows_of(spark, tables_dir))
 
 
 def latest_events(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Newest OCSF events in readable form."""
     return traffic.latest_events(batch_events(spark, tables_dir, now))
 
 
 def largest_events(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """OCSF events that carried the most bytes."""
     return traffic.largest_events(batch_events(spark, tables_dir, now))
 
 
 # -- detections -------------------------------------------------------------
 
 def port_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources contacting many distinct destination ports, with a risk label."""
     return detect.port_scans(flows_of(spark, tables_dir))
 
 
 def exfiltration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Internal-to-external conversations above ten million bytes."""
     return detect.exfiltration(flows_of(spark, tables_dir))
 
 
 def dns_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DNS volume and mean flow size per source."""
     return detect.dns_anomalies(flows_of(spark, tables_dir))
 
 
 def hourly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours above the all-hours mean by one or two sample deviations."""
     return detect.hourly_anomalies(flows_of(spark, tables_dir))
 
 
 def suspicious_inbound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """External sources sending many inbound flows to internal hosts."""
     return detect.suspicious_inbound(stream_events(spark, tables_dir))
 
 
 def top_threats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten sources with many ports or more than a hundred million bytes."""
     return detect.top_threats(flows_of(spark, tables_dir))
 
 
 def large_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty-five largest conversations above five million bytes."""
     return detect.large_conversations(flows_of(spark, tables_dir))
 
 
 def security_posture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of whole-table security figures."""
     return detect.security_posture(flows_of(spark, tables_dir))
 
 

@@ -10,31 +10,38 @@ from flowlake.plans.reports import flows_of
 
 
 def forecast_traffic(spark: SparkSession, tables_dir: str, hours: int = 12, width: float = 0.95) -> DataFrame:
+    """Hourly flow count and gigabyte forecasts for the next hours."""
     return forecast.forecast_traffic(flows_of(spark, tables_dir), hours, width)
 
 
 def forecast_by_protocol(spark: SparkSession, tables_dir: str, hours: int = 12,
                          width: float = 0.90) -> DataFrame:
+    """Hourly flow count forecasts per protocol name."""
     return forecast.forecast_by_protocol(flows_of(spark, tables_dir), hours, width)
 
 
 def threat_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top threats as text lines and a shift-handoff prompt."""
     return triage.threat_digest(flows_of(spark, tables_dir))
 
 
 def posture_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Security posture lines and an executive-summary prompt."""
     return triage.posture_digest(flows_of(spark, tables_dir))
 
 
 def classify_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Large conversations described and given a risk class."""
     return triage.classify_conversations(flows_of(spark, tables_dir))
 
 
 def approx_port_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Port-scanning sources from sketch-estimated distinct ports."""
     return approx.approx_port_scans(flows_of(spark, tables_dir))
 
 
 def approx_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly trend with sketch-estimated distinct addresses."""
     return approx.approx_hourly_traffic(flows_of(spark, tables_dir))
 
 

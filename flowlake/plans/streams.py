@@ -27,6 +27,7 @@ def _source(spark: SparkSession, tables_dir: str) -> str:
 
 
 def stream_bronze_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the flow table into a bronze copy and return it."""
     folder = run_dir(spark, "stream-bronze")
     flow_streams.stream_bronze(spark, _source(spark, tables_dir), f"{folder}/netflow_stream",
                                f"{folder}/_checkpoints/netflow_stream").awaitTermination()
@@ -34,6 +35,7 @@ def stream_bronze_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_ocsf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the flow table through the OCSF mapping and return the events."""
     folder = run_dir(spark, "stream-ocsf")
     flow_streams.stream_ocsf(spark, _source(spark, tables_dir), f"{folder}/netflow_ocsf_stream",
                              f"{folder}/_checkpoints/netflow_ocsf_stream").awaitTermination()
@@ -50,6 +52,7 @@ def ocsf_streaming_job(spark: SparkSession, tables_dir: str, mode: str = "trigge
 
 
 def stream_dedup_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the flow table through watermark de-duplication."""
     folder = run_dir(spark, "stream-dedup")
     flow_streams.stream_dedup_flows(spark, _source(spark, tables_dir), f"{folder}/netflow_dedup",
                                     f"{folder}/_checkpoints/netflow_dedup").awaitTermination()
@@ -57,6 +60,7 @@ def stream_dedup_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_flat_ocsf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the flow preset to flat OCSF rows."""
     folder = run_dir(spark, "stream-flat-ocsf")
     flow_streams.stream_flat_ocsf(spark, _source(spark, tables_dir), f"{folder}/network_activity",
                                   f"{folder}/_checkpoints/network_activity").awaitTermination()
