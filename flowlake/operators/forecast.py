@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ONE_HOUR = "INTERVAL 1 HOUR"
@@ -50,9 +50,9 @@ def forecast_series(history: DataFrame, keys: list[str], values: list[str], hour
         keys = ["_series"]
     bounds = history.groupBy(*keys).agg(F.min("ds").alias("first"), F.max("ds").alias("last"))
     if shared_horizon:
-        latest = history.agg(F.max("ds").alias("_latest"), F.lit(0).alias("_one"))
-        bounds = _key_join(bounds.withColumn("_one", F.lit(0)), latest, [], extra=["_one"]).drop("_one")
-        bounds = bounds.withColumn("horizon", F.col("_latest") + F.expr(f"INTERVAL {hours} HOURS")).drop("_latest")
+        # One row per series, so this window over all of them stays small.
+        latest = F.max("last").over(Window.partitionBy())
+        bounds = bounds.withColumn("horizon", latest + F.expr(f"INTERVAL {hours} HOURS"))
     else:
         bounds = bounds.withColumn("horizon", F.col("last") + F.expr(f"INTERVAL {hours} HOURS"))
     grid = bounds.select(*keys, "first",
