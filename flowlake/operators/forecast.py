@@ -41,57 +41,57 @@ def forecast_series(history: DataFrame, keys: list[str], values: list[str], hour
     """Forecast each value column of ``history`` (keys, ds, values) past its last hour.
 
     The horizon is the series' last hour + ``hours``, or with ``shared_horizon``
-    the latest hour of any series + ``hours``.
+    the latest hour of any series + ``hours``. The fit, the hour-of-day profile
+    and the spread are window aggregates over each series' hourly rows, so no
+    join is needed beyond the zero-fill; the profile travels to the future hours
+    as a map of at most 24 entries.
     """
     z = NormalDist().inv_cdf((1 + width) / 2)
-    series_keys = list(keys)
-    if not keys:
-        history = history.withColumn("_series", F.lit(0))
-        keys = ["_series"]
+    keys = list(keys)
+    series = Window.partitionBy(*keys)
     bounds = history.groupBy(*keys).agg(F.min("ds").alias("first"), F.max("ds").alias("last"))
     if shared_horizon:
         # One row per series, so this window over all of them stays small.
         latest = F.max("last").over(Window.partitionBy())
-        bounds = bounds.withColumn("horizon", latest + F.expr(f"INTERVAL {hours} HOURS"))
     else:
-        bounds = bounds.withColumn("horizon", F.col("last") + F.expr(f"INTERVAL {hours} HOURS"))
-    grid = bounds.select(*keys, "first",
+        latest = F.col("last")
+    bounds = bounds.withColumn("horizon", latest + F.expr(f"INTERVAL {hours} HOURS"))
+    grid = bounds.select(*keys, "first", "last", "horizon",
                          F.explode(F.sequence("first", "last", F.expr(ONE_HOUR))).alias("ds"))
-    filled = _key_join(grid, history, keys, extra=["ds"])
-    filled = filled.select(*keys, "ds", _hours_between(F.col("first"), F.col("ds")).alias("t"),
-                           F.hour("ds").alias("hod"),
-                           *[F.coalesce(F.col(v).cast("double"), F.lit(0.0)).alias(v) for v in values])
-    future = bounds.select(*keys, "first", F.explode(F.sequence(
-        F.col("last") + F.expr(ONE_HOUR), "horizon", F.expr(ONE_HOUR))).alias("ds"))
-    future = future.select(*keys, "ds", _hours_between(F.col("first"), F.col("ds")).alias("t"),
-                           F.hour("ds").alias("hod"))
-    fit = filled.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[agg for v in values for agg in (F.regr_slope(v, "t").alias(f"b_{v}"),
-                                          F.regr_intercept(v, "t").alias(f"a_{v}"),
-                                          F.max(v).alias(f"only_{v}"))])
-    resid = _key_join(filled, fit, keys).select(
-        *keys, "hod", "n",
-        *[(F.col(v) - (F.col(f"a_{v}") + F.col(f"b_{v}") * F.col("t"))).alias(f"r_{v}") for v in values])
-    profile = (resid.where(F.col("n") >= SEASONAL_MIN_POINTS).groupBy(*keys, "hod")
-               .agg(*[F.avg(f"r_{v}").alias(f"s_{v}") for v in values]))
-    spread = (_key_join(resid, profile, keys, extra=["hod"]).groupBy(*keys)
-              .agg(*[F.sqrt(F.avg(F.pow(F.col(f"r_{v}") - F.coalesce(f"s_{v}", F.lit(0.0)), 2))).alias(f"sd_{v}")
-                     for v in values]))
-    step = _key_join(_key_join(future, _key_join(fit, spread, keys), keys), profile, keys, extra=["hod"])
+    filled = _key_join(grid, history, keys, extra=["ds"]).select(
+        *keys, "ds", "last", "horizon", _hours_between(F.col("first"), F.col("ds")).alias("t"),
+        F.hour("ds").alias("hod"),
+        *[F.coalesce(F.col(v).cast("double"), F.lit(0.0)).alias(v) for v in values])
+    fitted = filled.select(
+        "*", F.count(F.lit(1)).over(series).alias("n"),
+        *[c for v in values for c in (F.regr_slope(v, "t").over(series).alias(f"b_{v}"),
+                                      F.regr_intercept(v, "t").over(series).alias(f"a_{v}"))])
+    resid = fitted.select("*", *[(F.col(v) - (F.col(f"a_{v}") + F.col(f"b_{v}") * F.col("t"))).alias(f"r_{v}")
+                                 for v in values])
+    by_hour = Window.partitionBy(*keys, "hod")
+    seasonal = F.col("n") >= SEASONAL_MIN_POINTS
+    resid = resid.select("*", *[F.when(seasonal, F.avg(f"r_{v}").over(by_hour)).alias(f"s_{v}") for v in values])
+    spread = resid.select(
+        "*",
+        *[F.sqrt(F.avg(F.pow(F.col(f"r_{v}") - F.coalesce(f"s_{v}", F.lit(0.0)), 2)).over(series)).alias(f"sd_{v}")
+          for v in values],
+        *[F.map_from_entries(F.array_distinct(F.collect_list(F.struct("hod", f"s_{v}")).over(series)))
+          .alias(f"season_{v}") for v in values])
+    last_rows = spread.where(F.col("ds") == F.col("last"))
+    future = last_rows.select(
+        "*", F.explode(F.sequence(F.col("last") + F.expr(ONE_HOUR), "horizon", F.expr(ONE_HOUR))).alias("future"))
+    t_future = F.col("t") + _hours_between(F.col("last"), F.col("future"))
     single = F.col("n") == 1
     columns = []
     for v in values:
-        point = F.when(single, F.col(f"only_{v}")).otherwise(
-            F.col(f"a_{v}") + F.col(f"b_{v}") * F.col("t") + F.coalesce(f"s_{v}", F.lit(0.0)))
+        season = F.coalesce(F.element_at(F.col(f"season_{v}"), F.hour("future")), F.lit(0.0))
+        point = F.when(single, F.col(v)).otherwise(F.col(f"a_{v}") + F.col(f"b_{v}") * t_future + season)
         sd = F.col(f"sd_{v}")
         columns += [F.greatest(point, F.lit(0.0)).alias(f"{v}_forecast"),
                     F.when(~single, F.greatest(point - z * sd, F.lit(0.0))).alias(f"{v}_lower"),
                     F.when(~single, F.greatest(point + z * sd, F.lit(0.0))).alias(f"{v}_upper")]
-    out = step.select(*keys, "ds", *columns)
-    return (out.select(*series_keys, "ds",
-                       *[f"{v}_{s}" for v in values for s in ("forecast", "lower", "upper")])
-            .orderBy(*[F.col(k).asc_nulls_first() for k in series_keys], "ds"))
+    return (future.select(*keys, F.col("future").alias("ds"), *columns)
+            .orderBy(*[F.col(k).asc_nulls_first() for k in keys], "ds"))
 
 
 def hourly_history(flows: DataFrame, keys: list[str]) -> DataFrame:

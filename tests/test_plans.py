@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from flowlake.plans import mapping, reports
+from flowlake.plans import mapping, reports, runbook
 
 
 def formatted(df) -> str:
@@ -46,3 +46,10 @@ def test_no_python_evaluation_in_reports(spark, sf01, name):
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                  "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+@pytest.mark.parametrize("name", ["forecast_traffic", "forecast_by_protocol", "threat_digest",
+                                  "posture_digest", "classify_conversations"])
+def test_runbook_jobs_use_no_cross_join(spark, sf01, name):
+    plan = formatted(getattr(runbook, name)(spark, sf01))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
