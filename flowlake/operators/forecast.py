@@ -1,4 +1,4 @@
-"""Hourly traffic forecasts built from aggregates only.
+"""Hourly traffic forecasts built from aggregates and per-series windows.
 
 Per series: hourly values, zero-filled between the series' first and last
 hour; a least-squares line of value on hour index (``regr_slope`` and
@@ -7,9 +7,9 @@ is added as a daily profile; the interval is ± z times the root mean square of
 what remains, z being the standard normal quantile at (1 + width) / 2; every
 output is floored at 0. A one-point series repeats its value with NULL bounds.
 
-Everything is grouped by series, so the work grows with the number of series
-and hours of history, not with the raw rows behind them (those are reduced by
-the first hourly aggregate).
+The first hourly aggregate reduces the raw rows; after it everything is a
+window over one series' hourly rows, so the work grows with the number of
+series and hours of history, not with the flows behind them.
 """
 
 from __future__ import annotations
