@@ -38,3 +38,16 @@ def conversation_profile(flows: DataFrame) -> DataFrame:
         F.sum("in_packets").alias("packets"),
         F.count("in_bytes").alias("bytes_n"),
     )
+
+
+def hourly_profile(flows: DataFrame) -> DataFrame:
+    """Per 'yyyy-MM-dd HH:00' arrival hour (NULL times one group): flows, bytes, packets
+    and distinct sources, destinations and destination ports."""
+    return flows.groupBy(F.date_format(F.col("ingestion_time"), "yyyy-MM-dd HH:00").alias("hour")).agg(
+        F.count(F.lit(1)).alias("flow_count"),
+        F.sum("in_bytes").alias("bytes"),
+        F.sum("in_packets").alias("total_packets"),
+        F.count_distinct("src_ip").alias("unique_src_ips"),
+        F.count_distinct("dst_ip").alias("unique_dst_ips"),
+        F.count_distinct("dst_port").alias("unique_dst_ports"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowlake.functions import gb, ip_type, mb, service_name
 from flowlake.operators.common import asc_first, desc_last, since, top
-from flowlake.operators.profiles import CONVERSATION, conversation_profile, source_profile
+from flowlake.operators.profiles import CONVERSATION, conversation_profile, hourly_profile, source_profile
 
 
 def hour_label(ts: str = "ingestion_time"):
@@ -122,12 +122,13 @@ def direction_totals(ocsf: DataFrame) -> DataFrame:
 
 def hourly_traffic(flows: DataFrame) -> DataFrame:
     """Hourly trend of flows, gigabytes, packets and distinct addresses."""
-    return (flows.groupBy(hour_label().alias("hour"))
-            .agg(F.count(F.lit(1)).alias("flow_count"),
-                 gb(F.sum("in_bytes")).alias("total_gb"),
-                 F.sum("in_packets").alias("total_packets"),
-                 F.count_distinct("src_ip").alias("unique_src_ips"),
-                 F.count_distinct("dst_ip").alias("unique_dst_ips"))
+    return hourly_traffic_of(hourly_profile(flows))
+
+
+def hourly_traffic_of(profile: DataFrame) -> DataFrame:
+    """:func:`hourly_traffic` from an hourly profile."""
+    return (profile.select("hour", "flow_count", gb(F.col("bytes")).alias("total_gb"), "total_packets",
+                           "unique_src_ips", "unique_dst_ips")
             .orderBy(*asc_first("hour")))
 
 

@@ -128,9 +128,9 @@ def ingestion_validation_job(spark: SparkSession, tables_dir: str, now=None) ->
 def daily_runbook(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
     """The daily NOC/SOC runbook: reports, detections, forecasts, digests and summaries.
 
-    The per-source and per-conversation profiles are built once and written
-    first; the eight reports that rank them read those small tables instead of
-    rescanning the flows. The other reports scan the flow table, each pruned to
+    The per-source, per-conversation and hourly profiles are built once and
+    written first; the ten reports that rank them read those small tables
+    instead of rescanning the flows. The other reports scan the flow table, each pruned to
     the columns it needs. Model-written summaries are produced only when a
     ``model`` (see :func:`flowlake.operators.triage.generate_text`) is given.
     """
@@ -142,17 +142,19 @@ def daily_runbook(spark: SparkSession, tables_dir: str, model=None) -> DataFrame
 
     folder = run_dir(spark, "daily-runbook")
     flows = flows_of(spark, tables_dir)
-    built = {"sources": profiles.source_profile(flows), "conversations": profiles.conversation_profile(flows)}
-    with ThreadPoolExecutor(max_workers=2) as pool:
+    built = {"sources": profiles.source_profile(flows), "conversations": profiles.conversation_profile(flows),
+             "hours": profiles.hourly_profile(flows)}
+    with ThreadPoolExecutor(max_workers=3) as pool:
         list(pool.map(lambda item: item[1].write.parquet(f"{folder}/_profiles/{item[0]}"), built.items()))
     sources = spark.read.parquet(f"{folder}/_profiles/sources")
     conversations = spark.read.parquet(f"{folder}/_profiles/conversations")
+    hours = spark.read.parquet(f"{folder}/_profiles/hours")
     outputs = {
         "table_health": reports.table_health(spark, tables_dir),
         "latest_flows": reports.latest_flows(spark, tables_dir),
         "latest_events": reports.latest_events(spark, tables_dir),
         "ocsf_consistency": reports.ocsf_consistency(spark, tables_dir),
-        "hourly_traffic": reports.hourly_traffic(spark, tables_dir),
+        "hourly_traffic": traffic.hourly_traffic_of(hours),
         "protocol_share": reports.protocol_share(spark, tables_dir),
         "top_sources": traffic.top_sources_of(sources),
         "top_destinations": reports.top_destinations(spark, tables_dir),
@@ -162,7 +164,7 @@ def daily_runbook(spark: SparkSession, tables_dir: str, model=None) -> DataFrame
         "port_scans": detect.port_scans_of(sources),
         "exfiltration": detect.exfiltration_of(conversations),
         "dns_anomalies": reports.dns_anomalies(spark, tables_dir),
-        "hourly_anomalies": reports.hourly_anomalies(spark, tables_dir),
+        "hourly_anomalies": detect.hourly_anomalies_of(hours),
         "suspicious_inbound": reports.suspicious_inbound(spark, tables_dir),
         "top_threats": detect.top_threats_of(sources),
         "large_conversations": detect.large_conversations(flows, conversations=conversations),

@@ -166,7 +166,8 @@ def test_approx_reports_within_five_percent(spark, request, which):
 def test_daily_runbook_reports_equal_standalone_reports(spark, odd):
     index = {r.report: r for r in runbook.daily_runbook(spark, odd).collect()}
     for name in ("top_sources", "port_scans", "exfiltration", "top_threats", "large_conversations",
-                 "top_conversations", "security_posture", "dns_anomalies"):
+                 "top_conversations", "security_posture", "dns_anomalies", "hourly_traffic",
+                 "hourly_anomalies"):
         written = spark.read.parquet(index[name].path)
         standalone = getattr(reports, name)(spark, odd)
         assert written.exceptAll(standalone).count() == 0 and standalone.exceptAll(written).count() == 0, name
