@@ -58,3 +58,33 @@ def add_column(df: DataFrame, name: str, dtype: T.DataType,
                                              names=[*batch.schema.names, name])
 
     return rest.mapInArrow(run, schema)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once, however often ``body`` names it.
+
+    The optimizer copies a column into the expressions that use it, also into
+    functions that run for every element of an array.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def with_row_key(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(row_id, row_text, whole_text, doc): the row's id and text hash, its text, and all its columns.
+
+    Id and text name a row even where ids are null or repeat. Rows equal in
+    both get equal results, so a result by these two fits each of them. The
+    columns of ``docs`` lie in one struct, where their names can't clash.
+    """
+    whole = text_or_empty(text)
+    return docs.select(F.col(key).alias("row_id"), F.xxhash64(whole).alias("row_text"),
+                       whole.alias("whole_text"), F.struct("*").alias("doc"))
+
+
+def with_text(rows: DataFrame, columns: list[str], text: str, new_text: Column) -> DataFrame:
+    """The columns of ``doc`` with another text; a column ``n_chars`` follows the text."""
+    replaced = rows.select("doc", new_text.alias("new_text"))
+    return replaced.select(*[
+        F.col("new_text").alias(c) if c == text
+        else F.char_length("new_text").cast("long").alias(c) if c == "n_chars"
+        else F.col("doc").getField(c).alias(c) for c in columns])

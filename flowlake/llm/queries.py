@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.llm import bpe, sharding
+from flowlake.llm import bpe, line_dedup, sharding
 from flowlake.sources.tables import scan_table
 
 
@@ -35,3 +35,10 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.assign_shards(docs, 40).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop lines of 20 characters and more that three documents share, but for the last holder."""
+    docs = scan_table(spark, "documents", tables_dir).select("doc_id", "text")
+    return line_dedup.drop_shared_lines(docs, min_chars=20, min_docs=3).select(
+        "doc.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
