@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.llm import bpe, line_dedup, sharding
+from flowlake.llm import bpe, line_dedup, near_dedup, sharding
 from flowlake.sources.tables import scan_table
 
 
@@ -42,3 +42,11 @@ def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = scan_table(spark, "documents", tables_dir).select("doc_id", "text")
     return line_dedup.drop_shared_lines(docs, min_chars=20, min_docs=3).select(
         "doc.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document; the document with the group's smallest id is kept."""
+    docs = scan_table(spark, "documents", tables_dir).select("doc_id", "text")
+    return near_dedup.near_duplicates(docs).select(
+        F.col("row_id").alias("doc_id"), "n_shingles", "component_id",
+        F.col("row_id").eqNullSafe(F.col("component_id")).alias("kept"))
