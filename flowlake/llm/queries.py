@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.llm import bpe, line_dedup, near_dedup, sharding
+from flowlake.llm import bpe, decontaminate, line_dedup, near_dedup, sharding
 from flowlake.sources.tables import scan_table
 
 
@@ -50,3 +50,10 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(docs).select(
         F.col("row_id").alias("doc_id"), "n_shingles", "component_id",
         F.col("row_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the share of the item's shingles it has."""
+    docs = scan_table(spark, "documents", tables_dir).select("doc_id", "text")
+    found = decontaminate.find_items(docs, scan_table(spark, "benchmark", tables_dir))
+    return found.select("doc_id", F.explode("held_items").alias("held")).select("doc_id", "held.item_id", "held.share")

@@ -101,13 +101,19 @@ class MinHash:
         self.flip = rng.integers(0, 1 << 32, samples, np.uint32)
         self.factor = rng.integers(0, 1 << 32, samples, np.uint32) | np.uint32(1)
 
+    def places(self, values: np.ndarray) -> np.ndarray:
+        """The place of each value in every order: (values, samples)."""
+        placed = np.bitwise_xor((values >> np.uint64(32)).astype(np.uint32)[:, None], self.flip)
+        placed *= self.factor
+        return placed
+
     def sample(self, values: np.ndarray) -> np.ndarray:
         """The smallest place in every order, for a set that isn't empty."""
-        short = (values >> np.uint64(32)).astype(np.uint32)[:, None]
-        least = None
-        for start in range(0, len(short), self.BLOCK):
-            placed = np.bitwise_xor(short[start:start + self.BLOCK], self.flip)
-            placed *= self.factor
-            here = placed.min(axis=0)
-            least = here if least is None else np.minimum(least, here)
+        least = self.places(values[:self.BLOCK]).min(axis=0)
+        for start in range(self.BLOCK, len(values), self.BLOCK):
+            np.minimum(least, self.places(values[start:start + self.BLOCK]).min(axis=0), out=least)
         return least
+
+    def part_samples(self, values: np.ndarray, step: int) -> np.ndarray:
+        """The sample of every ``step`` values in turn; the last part may be shorter."""
+        return np.minimum.reduceat(self.places(values), np.arange(0, len(values), step), axis=0)
