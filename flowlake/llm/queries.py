@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.llm import bpe, decontaminate, line_dedup, near_dedup, sharding
+from flowlake.llm import bpe, decontaminate, line_dedup, near_dedup, quality, sharding
 from flowlake.sources.tables import scan_table
 
 
@@ -57,3 +57,10 @@ def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = scan_table(spark, "documents", tables_dir).select("doc_id", "text")
     found = decontaminate.find_items(docs, scan_table(spark, "benchmark", tables_dir))
     return found.select("doc_id", F.explode("held_items").alias("held")).select("doc_id", "held.item_id", "held.share")
+
+
+def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether base rules and the outlier test keep it."""
+    judged = quality.judge_quality(scan_table(spark, "documents", tables_dir))
+    return judged.select(F.col("row_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept", "far")
