@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.llm import bpe, decontaminate, line_dedup, near_dedup, quality, sharding
+from flowlake.llm import bpe, decontaminate, licenses, line_dedup, near_dedup, quality, sharding
 from flowlake.sources.tables import scan_table
 
 
@@ -64,3 +64,18 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality.judge_quality(scan_table(spark, "documents", tables_dir))
     return judged.select(F.col("row_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "far")
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names, with the places of the three base phrases."""
+    docs = scan_table(spark, "documents", tables_dir).select("doc_id", "text")
+    found = licenses.find_licenses(docs)
+    start = F.transform("phrases", lambda p: p["start"])
+    named = F.array_union(F.transform("phrases", lambda p: p["label"]), F.transform("detections", lambda d: d["label"]))
+    sure = F.array_max(F.transform("detections", lambda d: d["weight"]))
+    return found.select(
+        "doc.doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(start).cast("long").alias("first_word"), F.array_max(start).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform("phrases", lambda p: p["label"]))), ",").alias("base_labels"),
+        F.array_join(F.array_sort(named), ",").alias("labels"),
+        F.greatest(F.coalesce(sure, F.lit(0.0)), F.when(F.size("phrases") > 0, licenses.PHRASE).otherwise(0.0)).alias("score"))
