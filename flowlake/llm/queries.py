@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.llm import bpe, decontaminate, licenses, line_dedup, near_dedup, quality, sharding
+from flowlake.llm import bpe, decontaminate, html_extract, licenses, line_dedup, near_dedup, quality, sharding
 from flowlake.sources.tables import scan_table
 
 
@@ -79,3 +79,10 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(F.transform("phrases", lambda p: p["label"]))), ",").alias("base_labels"),
         F.array_join(F.array_sort(named), ",").alias("labels"),
         F.greatest(F.coalesce(sure, F.lit(0.0)), F.when(F.size("phrases") > 0, licenses.PHRASE).otherwise(0.0)).alias("score"))
+
+
+def extract_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = scan_table(spark, "pages", tables_dir).select("page_id", "url", "html")
+    articles = html_extract.extract_articles(pages, html_extract.train_trees(spark))
+    return articles.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
