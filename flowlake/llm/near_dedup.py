@@ -110,11 +110,12 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(row_id, row_text, n_shingles, component_id): the group of near-duplicates that each row is in.
+    """(row_id, row_text, n_shingles, component_id, root): the group of near-duplicates that each row is in.
 
     Two documents are linked if their sets of five-word shingles have
     three quarters of their union in common; ``component_id`` is the smallest
-    id that links lead to, the row's own included.
+    id that links lead to, the row's own included, and ``root`` names the
+    group even where ids are null.
 
     Copies fold into one text first. Texts that share a band of MinHash
     samples are candidates. Of each band's texts one is the leader, with which
@@ -172,8 +173,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     ids = texts.join(grouped, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     smallest = ids.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = ids.join(smallest, "root").select("node", "component_id")
+    named = ids.join(smallest, "root").select("node", "component_id", "root")
     return (signed.join(named, "node", "left")
             .select("row_id", "row_text", "n_shingles",
                     F.when(F.col("node").isNull(), F.col("row_id")).otherwise(F.col("component_id"))
-                    .alias("component_id")))
+                    .alias("component_id"), "root"))
+
+
+def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id.
+
+    Rows without words are in no group and stay. A row that is there twice,
+    with equal id and text, stays once.
+    """
+    groups = near_duplicates(docs, key, text)
+    # Structs sort nulls first, so the flag puts rows with an id before those without.
+    first = groups.where("root IS NOT NULL").groupBy("root").agg(
+        F.min(F.struct(F.col("row_id").isNull().alias("nameless"), "row_id", "row_text")).alias("row")).select("row.*")
+    wordless = groups.where("root IS NULL").select(F.lit(False).alias("nameless"), "row_id", "row_text").distinct()
+    kept = first.unionByName(wordless).select(F.col("row_id").alias("kept_id"), F.col("row_text").alias("kept_text"))
+    rows = with_row_key(docs, key, text).select("row_id", "row_text", "doc")
+    return (rows.join(kept, (F.col("row_text") == F.col("kept_text")) & F.col("row_id").eqNullSafe(F.col("kept_id")),
+                      "left_semi").dropDuplicates(["row_text", "row_id"]).select("doc.*"))

@@ -183,3 +183,13 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text",
             .select("row_id", "row_text", "n_words", "word_chars", "n_symbols", "n_capitals", "n_echoes", "n_dup_lines",
                     "n_repeat_words", "base_failed", "far",
                     (~F.col("base_failed") & (F.col("far") <= FARTHEST)).alias("kept")))
+
+
+def keep_good(docs: DataFrame, key: str = "doc_id", text: str = "text",
+              language: str = "lang", source: str = "source") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps."""
+    rejected = judge_quality(docs, key, text, language, source).where("NOT coalesce(kept, false)").select(
+        F.col("row_id").alias("out_id"), F.col("row_text").alias("out_text"))
+    return with_row_key(docs, key, text).join(
+        rejected, (F.col("row_text") == F.col("out_text")) & F.col("row_id").eqNullSafe(F.col("out_id")),
+        "left_anti").select("doc.*")

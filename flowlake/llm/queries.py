@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.llm import bpe, decontaminate, html_extract, licenses, line_dedup, near_dedup, quality, sharding
+from flowlake.llm import bpe, decontaminate, html_extract, licenses, line_dedup, near_dedup, quality, sharding, token_counts, url_filter
 from flowlake.sources.tables import scan_table
 
 
@@ -16,10 +17,15 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def read_vocabulary(name: str, folder: str | None = None) -> str:
+    """The content of a tokenizer's JSON file."""
+    with open(vocabulary(name, folder), encoding="utf-8") as file:
+        return file.read()
+
+
 def bpe_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded text."""
-    with open(vocabulary("word_bpe_49k.json", tokenizer_dir), encoding="utf-8") as file:
-        definition = file.read()
+    definition = read_vocabulary("word_bpe_49k.json", tokenizer_dir)
     docs = scan_table(spark, "documents", tables_dir).select("doc_id", "text")
     encoded = bpe.encode_texts(docs, definition).drop("text")
     return bpe.decode_ids(encoded, definition).select(
@@ -86,3 +92,32 @@ def extract_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = scan_table(spark, "pages", tables_dir).select("page_id", "url", "html")
     articles = html_extract.extract_articles(pages, html_extract.train_trees(spark))
     return articles.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+#: Hosts and paths with a fixed verdict.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+#: Parts of a host name that put it on the block list.
+BLOCKED_TERMS = ["ads", "adult", "bets", "casino", "pills", "porn", "spam", "track", "viagra"]
+
+
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by the longest rule, else by whether its host is on the block list.
+
+    The block list has the hosts of which a name part, between dots and hyphens, is a blocked term.
+    """
+    urls = scan_table(spark, "pages", tables_dir).select("page_id", "url")
+    pages = urls.select("page_id", url_filter.url_host(F.col("url")).alias("host"), url_filter.url_path(F.col("url")).alias("path"))
+    terms = F.array(*[F.lit(t) for t in BLOCKED_TERMS])
+    blocked = pages.select("host").distinct().where(F.arrays_overlap(F.split("host", "[.-]"), terms))
+    judged = url_filter.listed_hosts(pages, blocked).withColumn(
+        "rule", url_filter.matching_rule(F.col("host"), F.col("path"), URL_RULES))
+    return judged.select("page_id", "host", "path", F.col("rule.rule").alias("rule"), F.coalesce(
+        "rule.verdict", F.when(F.col("is_listed"), "block").otherwise("allow")).alias("verdict"))
+
+
+def count_unigram_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The number of tokens of every document, and the score of its best segmentation."""
+    model = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model", tokenizer_dir))
+    pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
+    docs = scan_table(spark, "documents", tables_dir).select("doc_id", "text")
+    return token_counts.count_tokens(docs, pieces).select("doc_id", "token_count.n_tokens", "token_count.score")
