@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.llm.components import components
-from flowlake.llm.frames import stage, stage_dir, with_row_key
+from flowlake.llm.frames import let, stage, stage_dir, with_row_key
 from flowlake.llm.shingles import MinHash, distinct, mixed, shingle_hashes, texts_of
 
 #: Two documents are linked from this share of common shingles on, in hundredths.
@@ -100,13 +100,10 @@ def sketches_near(a: str, b: str) -> Column:
     return apart <= most_bits_apart()
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(of("a"), "a").join(of("b"), "b")
-            .select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
-            .where(100 * F.col("common") >= SIMILAR * (F.col("sizes") - F.col("common"))).select("a", "b"))
+def sets_similar(a: str, b: str) -> Column:
+    """Whether two full shingle sets have enough in common."""
+    both = F.size(a) + F.size(b)
+    return let(F.size(F.array_intersect(a, b)), lambda common: 100 * common >= SIMILAR * (both - common))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -147,28 +144,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
              .select("node", "whole_text"))
     # Rows equal in id and text come out of the join once each; one of them is enough.
     sets = stage(sketch_texts(whole).dropDuplicates(["node"]), folder, "sets")
-    sketch_of = lambda side: sets.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}"))
+    sets_of = lambda side: sets.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}"),
+                                       F.col("shingles").alias(f"set_{side}"))
+    linked = lambda: sketches_near("sketch_a", "sketch_b") & sets_similar("set_a", "set_b")
 
     stars = shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    stars = (stars.join(sketch_of("a"), "a").join(sketch_of("b"), "b")
-             .where(sketches_near("sketch_a", "sketch_b")).select("a", "b"))
-    links = stage(confirmed(stars, sets), folder, "star_links")
+    links = stage(stars.join(sets_of("a"), "a").join(sets_of("b"), "b").where(linked()).select("a", "b"),
+                  folder, "star_links")
     grouped = components(links, f"{folder}/stars")
 
     root_of = lambda side: grouped.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
     placed = stage(
         shared.join(root_of("node"), "node", "left").join(root_of("leader"), "leader", "left")
-        .join(sketch_of("node"), "node")
-        .select("band", "node", "sketch_node", F.coalesce("root_node", "node").alias("root"),
-                F.coalesce("root_leader", "leader").alias("leader_root")), folder, "placed")
-    apart = placed.where("root <> leader_root").select(
-        "band", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("sketch_node").alias("sketch_a"))
-    others = placed.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"),
-                           F.col("sketch_node").alias("sketch_b"))
-    rest = (apart.join(others, (apart["band"] == others["band"]) & (F.col("root_a") != F.col("root_b"))
-                       & sketches_near("sketch_a", "sketch_b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = stage(confirmed(rest, sets), folder, "more_links")
+        .select("band", "node", F.coalesce("root_node", "node").alias("root"),
+                (F.coalesce("root_node", "node") != F.coalesce("root_leader", "leader")).alias("apart")),
+        folder, "placed")
+    # The sets go with the band's texts, so that no pair has to be written before it is decided.
+    open_bands = placed.where("apart").select("band").distinct()
+    left = placed.join(open_bands, "band", "left_semi")
+    of_a = left.where("apart").select("band", F.col("node").alias("a"), F.col("root").alias("root_a")).join(sets_of("a"), "a")
+    of_b = left.select("band", F.col("node").alias("b"), F.col("root").alias("root_b")).join(sets_of("b"), "b")
+    more = stage(of_a.join(of_b, (of_a["band"] == of_b["band"]) & (F.col("root_a") != F.col("root_b")) & linked())
+                 .select("a", "b").distinct(), folder, "more_links")
     grouped = components(links.unionByName(more), f"{folder}/all")
 
     ids = texts.join(grouped, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
