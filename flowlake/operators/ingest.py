@@ -37,7 +37,11 @@ def present(*keys: str) -> Column:
 
 
 def typed(kind: str, *keys: str) -> Column:
-    return F.expr(f"try_variant_get(metric, '{_path(*keys)}', '{kind}')")
+    """The value as ``kind``, NULL if it can't be; true and false are no numbers."""
+    found = F.expr(f"try_variant_get(metric, '{_path(*keys)}', '{kind}')")
+    if kind in ("string", "boolean", "variant"):
+        return found
+    return F.when(kind_of(*keys) == "BOOLEAN", F.lit(None)).otherwise(found)
 
 
 def text(*keys: str) -> Column:

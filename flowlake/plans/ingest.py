@@ -51,7 +51,8 @@ def quarantine_rows(staged: DataFrame, typed: dict[str, DataFrame]) -> DataFrame
     parts = [
         staged.where("malformed").select(
             "payload_id", "metric_index", F.lit(None).cast("string").alias("target"),
-            F.lit("body is not valid JSON").alias("reason"), F.col("body").alias("record")),
+            F.when(F.octet_length("body") >= payload_source.LARGEST_BODY, "body is too large to parse")
+            .otherwise("body is not valid JSON").alias("reason"), F.col("body").alias("record")),
         staged.where(~F.col("malformed") & ~payload_source.is_object()).select(
             "payload_id", "metric_index", F.lit(None).cast("string").alias("target"),
             F.lit("metric is not an object").alias("reason"), F.to_json("metric").alias("record")),
@@ -70,18 +71,21 @@ def ingest_payloads(payloads: DataFrame, targets: dict[str, str], quarantine: st
                     now=None, fmt: str = "parquet") -> DataFrame:
     """Append typed flows, logs and traps to ``targets``; quarantine the rest.
 
-    Returns per landing table the metrics received, rows sent and errors.
+    Returns per landing table the metrics received, rows sent and errors. A
+    table that can't be written has sent none, and the others are still
+    written; a quarantine that can't be written is an error after that.
     """
     staged = stage_metrics(payloads, staging)
     routed = ingest.route_metrics(staged.where(~F.col("malformed")))
     typed = {t: ingest.typed_rows(routed, t, now) for t in ingest.ROUTES.values()}
     outputs = {t: ingest.landing_rows(rows, LANDING_NAMES[t]) for t, rows in typed.items()}
-    sinks.write_routed(outputs, targets, fmt)
-    sinks.write_routed({"quarantine": quarantine_rows(staged, typed)}, {"quarantine": quarantine}, fmt)
+    failures = sinks.write_routed(outputs, targets, fmt)
+    sinks.raise_failures(sinks.write_routed(
+        {"quarantine": quarantine_rows(staged, typed)}, {"quarantine": quarantine}, fmt))
     counts = None
     for target, rows in typed.items():
         part = rows.agg(F.count(F.lit(1)).alias("received"),
-                        F.count_if(F.col("error").isNull()).alias("sent"))
+                        F.count_if(F.col("error").isNull() & F.lit(failures[target] is None)).alias("sent"))
         part = part.select(F.lit(target).alias("table_name"), "received", "sent",
                            (F.col("received") - F.col("sent")).alias("errors"))
         counts = part if counts is None else counts.unionByName(part)
@@ -184,8 +188,9 @@ def ingest_datagrams(datagrams: DataFrame, flows_target: str, quarantine: str, n
                      collector: str = COLLECTOR_NAME, fmt: str = "parquet") -> None:
     """Append one flow row per valid record; quarantine invalid datagrams with a reason."""
     flows = netflow_v5.datagram_flows(netflow_v5.decode_netflow_v5(datagrams), now, collector)
-    sinks.write_routed({"flows": flows, "quarantine": netflow_v5.rejected_datagrams(datagrams)},
-                       {"flows": flows_target, "quarantine": quarantine}, fmt)
+    sinks.raise_failures(sinks.write_routed(
+        {"flows": flows, "quarantine": netflow_v5.rejected_datagrams(datagrams)},
+        {"flows": flows_target, "quarantine": quarantine}, fmt))
 
 
 def datagram_ingest_job(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
@@ -211,9 +216,9 @@ def ingest_frames(frames: DataFrame, logs_target: str, quarantine: str, now=None
     rejects = parsed_frames.where(~F.col("parsed")).select(
         "frame_id", "peer", "received_at", "frame",
         F.lit("not an RFC 5424 version 1 frame").alias("reason"))
-    sinks.write_routed({"logs": syslog.syslog_logs(parsed_frames, now, collector),
-                        "quarantine": rejects},
-                       {"logs": logs_target, "quarantine": quarantine}, fmt)
+    sinks.raise_failures(sinks.write_routed(
+        {"logs": syslog.syslog_logs(parsed_frames, now, collector), "quarantine": rejects},
+        {"logs": logs_target, "quarantine": quarantine}, fmt))
 
 
 def syslog_ingest_job(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
@@ -291,70 +296,6 @@ FROM t
 """
 
 
-def _sql_literal(text: str) -> str:
-    return "'" + text.replace("'", "''") + "'"
-
-
-# DuckDB numbers at most nine groups, so the element groups inside the frame
-# pattern are made non-capturing here; the message is then group 8.
-_FRAME_TEXT = syslog.FRAME.replace(syslog._ELEMENT, syslog._ELEMENT.replace("\\[(", "\\[(?:").replace(")((?:", ")(?:(?:"))
-_FRAME = _sql_literal(_FRAME_TEXT)
-_FRAME_WITH_MESSAGE = _sql_literal(_FRAME_TEXT.replace("(?: (.*))?$", " (.*)$"))
-_ELEMENT = _sql_literal(syslog._ELEMENT)
-_PARAM = _sql_literal(syslog._PARAM)
-_SD_JSON = (
-    "'{' || array_to_string(list_transform(regexp_extract_all(sd, " + _ELEMENT + ", 0), "
-    "lambda e: CAST(to_json(regexp_extract(e, '^\\[([^\\s\\]=]+)', 1)) AS VARCHAR) || ':{' || "
-    "array_to_string(list_transform(regexp_extract_all(e, " + _PARAM + ", 0), "
-    "lambda p: CAST(to_json(regexp_extract(p, " + _PARAM + ", 1)) AS VARCHAR) || ':' || "
-    "CAST(to_json(regexp_replace(regexp_extract(p, " + _PARAM + ", 2), '\\\\([\"\\\\\\]])', '\\1', 'g')) AS VARCHAR)"
-    "), ',') || '}'), ',') || '}'"
-)
-_NAMES = ("[" + ", ".join(_sql_literal(n) for n in syslog.SEVERITY_NAMES) + "]",
-          "[" + ", ".join(_sql_literal(n) for n in syslog.FACILITY_NAMES) + "]")
-
-_PARSED_FRAMES = f"""
-WITH g AS (
-  SELECT frame_id, peer, frame, regexp_full_match(frame, {_FRAME}) AS matched,
-         TRY_CAST(regexp_extract(frame, {_FRAME}, 1) AS INTEGER) AS pri,
-         regexp_extract(frame, {_FRAME}, 2) AS ts, regexp_extract(frame, {_FRAME}, 3) AS hostname,
-         regexp_extract(frame, {_FRAME}, 4) AS app_name, regexp_extract(frame, {_FRAME}, 5) AS proc_id,
-         regexp_extract(frame, {_FRAME}, 6) AS msg_id, regexp_extract(frame, {_FRAME}, 7) AS sd,
-         CASE WHEN regexp_full_match(frame, {_FRAME_WITH_MESSAGE})
-              THEN regexp_replace(regexp_extract(frame, {_FRAME}, 8), '^' || chr(65279), '') END AS message
-  FROM syslog_frames
-), p AS (
-  SELECT *, matched AND pri <= 191 AS parsed FROM g
-)"""
-
-PARSE_SYSLOG_FRAMES_SQL = _PARSED_FRAMES + f"""
-SELECT frame_id, parsed,
-       CASE WHEN parsed THEN pri % 8 END AS severity,
-       CASE WHEN parsed THEN list_extract({_NAMES[0]}, pri % 8 + 1) END AS severity_name,
-       CASE WHEN parsed THEN pri // 8 END AS facility,
-       CASE WHEN parsed THEN list_extract({_NAMES[1]}, pri // 8 + 1) END AS facility_name,
-       CASE WHEN parsed THEN NULLIF(hostname, '-') END AS hostname,
-       CASE WHEN parsed THEN NULLIF(app_name, '-') END AS app_name,
-       CASE WHEN parsed THEN NULLIF(proc_id, '-') END AS proc_id,
-       CASE WHEN parsed THEN NULLIF(msg_id, '-') END AS msg_id,
-       CASE WHEN parsed THEN message END AS message,
-       CASE WHEN parsed AND sd <> '-' THEN {_SD_JSON} END AS structured_data,
-       CASE WHEN parsed AND ts <> '-' THEN CAST(ts AS TIMESTAMPTZ) END AS event_timestamp
-FROM p
-"""
-
-SYSLOG_INGEST_JOB_SQL = _PARSED_FRAMES + f"""
-SELECT pri % 8 AS severity, list_extract({_NAMES[0]}, pri % 8 + 1) AS severity_name,
-       pri // 8 AS facility, list_extract({_NAMES[1]}, pri // 8 + 1) AS facility_name,
-       NULLIF(hostname, '-') AS hostname, NULLIF(app_name, '-') AS app_name,
-       NULLIF(proc_id, '-') AS proc_id, NULLIF(msg_id, '-') AS msg_id, message,
-       CASE WHEN sd <> '-' THEN {_SD_JSON} END AS structured_data,
-       CASE WHEN ts <> '-' THEN CAST(ts AS TIMESTAMPTZ) END AS event_timestamp,
-       TIMESTAMPTZ '{DEFAULT_NOW}+00' AS ingestion_time, '{COLLECTOR_NAME}' AS host, peer AS source
-FROM p WHERE parsed
-"""
-
-
 _METRICS_SQL = """
 WITH p AS (
   SELECT payload_id, CAST(body AS JSON) AS doc FROM metric_payloads WHERE json_valid(body)

@@ -38,9 +38,24 @@ def payloads_of_files(raw: DataFrame) -> DataFrame:
                       F.col("value").alias("body"))
 
 
+#: Bodies of this many bytes and more do not fit a VARIANT.
+LARGEST_BODY = 1 << 27
+
+
 def parsed(payloads: DataFrame) -> DataFrame:
-    """Adds ``doc``, the body as a VARIANT; NULL when the body is not one JSON value."""
-    return payloads.withColumn("doc", F.expr("try_parse_json(body)"))
+    """Adds ``doc``, the body as a VARIANT; NULL when the body is not one complete JSON value.
+
+    The parser stops after the first value of a text, so the body is parsed as
+    the first element of an array with an end marker behind it: anything after
+    the value breaks the array or moves the marker. Of repeated keys in an
+    object the last one counts.
+    """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = payloads.withColumn("wrapped_body", F.expr("""try_parse_json(concat('[', body, ',"~end~"]'))"""))
+    complete = F.expr("try_variant_get(wrapped_body, '$[1]', 'string') = '~end~' "
+                      "AND variant_get(wrapped_body, '$[2]', 'variant') IS NULL")
+    return wrapped.withColumn(
+        "doc", F.when(complete, F.expr("variant_get(wrapped_body, '$[0]', 'variant')"))).drop("wrapped_body")
 
 
 def malformed(doc: Column | None = None) -> Column:

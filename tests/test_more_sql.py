@@ -39,15 +39,6 @@ def test_forecast_matches_sql(spark, request, job, sql, which):
                 assert a == b, (g, w)
 
 
-@pytest.mark.parametrize("job,sql", [(ingest.parse_syslog_frames, ingest.PARSE_SYSLOG_FRAMES_SQL),
-                                     (ingest.syslog_ingest_job, ingest.SYSLOG_INGEST_JOB_SQL)],
-                         ids=["parse_syslog_frames", "syslog_ingest_job"])
-@pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_syslog_matches_sql(spark, request, job, sql, which):
-    tables_dir = request.getfixturevalue(which)
-    assert_rows_equal(rows_of_spark(job(spark, tables_dir)), rows_of_sql(tables_dir, sql), ordered=False)
-
-
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_routing_matches_sql(spark, request, which):
     tables_dir = request.getfixturevalue(which)
