@@ -2,15 +2,19 @@
 
     python -m flowlake list
     python -m flowlake run port_scans /data/telemetry [--out /data/reports/port_scans] [--master local[8]]
+        [--now 2026-04-20T00:00:00]
 
 A job reads the landing tables under the given folder. With ``--out`` its
 result is written as Parquet there (the folder must not exist yet); otherwise
-the first rows are shown.
+the first rows are shown. ``--now`` is the time (UTC unless it says otherwise)
+that reports look back from and that new rows are stamped with; by default the
+current time.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -42,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--out")
     run.add_argument("--master")
+    run.add_argument("--now", type=dt.datetime.fromisoformat)
     run.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
     available = jobs()
@@ -54,7 +59,9 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job!r}; see: python -m flowlake list", file=sys.stderr)
         return 2
     spark = build_session(f"flowlake-{args.job}", master=args.master)
-    result = available[args.job](spark, args.tables_dir)
+    job = available[args.job]
+    timed = "now" in inspect.signature(job).parameters
+    result = job(spark, args.tables_dir, **({"now": args.now or dt.datetime.now(dt.timezone.utc)} if timed else {}))
     if args.out:
         result.write.parquet(args.out)
     else:

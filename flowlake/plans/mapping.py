@@ -58,10 +58,10 @@ def backfill_ocsf(flows: DataFrame, target: str, mode: str = "append", now=None,
     Appending twice doubles every event, as rerunning a plain insert does;
     ``mode="overwrite"``, only when the caller asks for it, replaces the
     target's events so one copy remains. A ``rebalance`` hint evens out the
-    written file sizes.
+    written file sizes; it stands before the mapping, where rows are narrower.
     """
-    events = ocsf.to_ocsf(flows, profile="batch", now=now, **names)
-    sinks.write_table(events.hint("rebalance"), target, mode, fmt)
+    events = ocsf.to_ocsf(flows.hint("rebalance"), profile="batch", now=now, **names)
+    sinks.write_table(events, target, mode, fmt)
 
 
 def backfill_ocsf_job(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlake.operators import detect, health, traffic
+from flowlake.operators import detect, health, intrusion, traffic
 from flowlake.functions.addresses import PROFILES
 from flowlake.operators.ocsf import VENDOR_NAME, to_ocsf
 from flowlake.session import ensure_utc
@@ -150,6 +150,23 @@ def port_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect.port_scans(flows_of(spark, tables_dir))
 
 
+def all_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the intrusion reports need of the flows of the main site and of its branches."""
+    columns = ["src_ip", "dst_ip", "dst_port", "in_bytes", "ingestion_time"]
+    return flows_of(spark, tables_dir).select(*columns).unionByName(
+        scan_table(spark, "branch_flows", tables_dir).select(*columns))
+
+
+def lateral_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Internal hosts that reach many other internal hosts on remote-administration ports."""
+    return intrusion.lateral_movement(all_flows(spark, tables_dir))
+
+
+def beaconing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Small flows from one source to one destination and port at regular intervals."""
+    return intrusion.beaconing(all_flows(spark, tables_dir))
+
+
 def exfiltration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Internal-to-external conversations above ten million bytes."""
     return detect.exfiltration(flows_of(spark, tables_dir))
