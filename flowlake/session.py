@@ -54,7 +54,7 @@ def shared_dir(spark: SparkSession) -> str:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master == "local" or spark.sparkContext.master.startswith("local["):
         scratch = tempfile.mkdtemp(prefix="flowlake-")
         spark.sparkContext.setCheckpointDir(scratch)
         return scratch
