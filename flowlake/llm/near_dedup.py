@@ -74,7 +74,7 @@ def sign_texts(rows: DataFrame) -> DataFrame:
 
 
 def sketch_texts(rows: DataFrame) -> DataFrame:
-    """(node, sketch, shingles) for rows (node, whole_text): the odd sketch and the full set."""
+    """(node, bands, sketch, shingles) for rows (node, bands, whole_text): adds the odd sketch and the full set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minhash = MinHash(SKETCH_SAMPLES, seed=2)
@@ -85,11 +85,17 @@ def sketch_texts(rows: DataFrame) -> DataFrame:
                 sets.append(shingles.view(np.int64))
                 sketches.append(odd_sketch(minhash.sample(shingles)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array(sketches, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int64()))],
-                names=["node", "sketch", "shingles"])
+                [batch.column("node"), batch.column("bands"), pa.array(sketches, pa.list_(pa.int64())),
+                 pa.array(sets, pa.list_(pa.int64()))],
+                names=["node", "bands", "sketch", "shingles"])
 
-    return rows.select("node", "whole_text").mapInArrow(
-        run, "node binary, sketch array<bigint>, shingles array<bigint>")
+    return rows.select("node", "bands", "whole_text").mapInArrow(
+        run, "node binary, bands array<bigint>, sketch array<bigint>, shingles array<bigint>")
+
+
+def first_shared_band(a: str, b: str) -> Column:
+    """The first band that two texts share. A pair is compared there and not again in its other bands."""
+    return F.coalesce(*[F.when(F.col(a)[i] == F.col(b)[i], F.col(a)[i]) for i in range(BANDS)])
 
 
 def sketches_near(a: str, b: str) -> Column:
@@ -115,10 +121,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     group even where ids are null.
 
     Copies fold into one text first. Texts that share a band of MinHash
-    samples are candidates. Of each band's texts one is the leader, with which
-    the others are compared; as most groups hang together by that, only texts
-    that it leaves outside the leader's component are compared with all others
-    of the band. Odd sketches rule out most pairs, the full sets decide.
+    samples are candidates. Of each band's texts the one with most company in
+    all its bands is the leader: in a large group that is a text near the
+    common original, to which most others are similar. All are compared with
+    it; then those outside the band's largest component are compared with all
+    others of the band, each pair once. Odd sketches rule out most pairs, the
+    full sets decide.
 
     A document without words has an empty set and is linked with none. Null
     ids take part in groups but never name one that has another id. Repeated
@@ -133,39 +141,43 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = stage(texts, folder, "texts")
 
     members = texts.select("node", F.explode("bands").alias("band"))
-    leaders = (members.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-               .where("leader <> last").select("band", "leader"))
-    shared = stage(members.join(leaders, "band"), folder, "shared")
+    crowded = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stage(members.join(crowded, "band"), folder, "shared")
+    company = shared.groupBy("node").agg(F.sum("size").alias("company"))
+    leaders = shared.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node"))["node"].alias("leader"))
 
     wanted = (shared.select("node").distinct().join(texts, "node")
-              .select("node", F.col("row.row_text").alias("of_text"), F.col("row.row_id").alias("of_id")))
+              .select("node", "bands", F.col("row.row_text").alias("of_text"), F.col("row.row_id").alias("of_id")))
     whole = (rows.select("row_id", "row_text", "whole_text")
              .join(wanted, (F.col("row_text") == F.col("of_text")) & F.col("row_id").eqNullSafe(F.col("of_id")))
-             .select("node", "whole_text"))
+             .select("node", "bands", "whole_text"))
     # Rows equal in id and text come out of the join once each; one of them is enough.
     sets = stage(sketch_texts(whole).dropDuplicates(["node"]), folder, "sets")
-    sets_of = lambda side: sets.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}"),
-                                       F.col("shingles").alias(f"set_{side}"))
+    sets_of = lambda side: sets.select(F.col("node").alias(side), F.col("bands").alias(f"bands_{side}"),
+                                       F.col("sketch").alias(f"sketch_{side}"), F.col("shingles").alias(f"set_{side}"))
     linked = lambda: sketches_near("sketch_a", "sketch_b") & sets_similar("set_a", "set_b")
 
-    stars = shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    stars = (shared.join(leaders, "band").where("node <> leader")
+             .select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
     links = stage(stars.join(sets_of("a"), "a").join(sets_of("b"), "b").where(linked()).select("a", "b"),
                   folder, "star_links")
     grouped = components(links, f"{folder}/stars")
 
-    root_of = lambda side: grouped.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-    placed = stage(
-        shared.join(root_of("node"), "node", "left").join(root_of("leader"), "leader", "left")
-        .select("band", "node", F.coalesce("root_node", "node").alias("root"),
-                (F.coalesce("root_node", "node") != F.coalesce("root_leader", "leader")).alias("apart")),
-        folder, "placed")
+    # The leader has been compared with all of its band, so a band of two is done.
+    placed = (shared.where("size > 2").join(grouped, "node", "left")
+              .select("band", "size", "node", F.coalesce("root", "node").alias("root")))
+    main = (placed.groupBy("band", "size", "root").agg(F.count("*").alias("n"))
+            .groupBy("band", "size").agg(F.max(F.struct("n", "root")).alias("main"))
+            .where("size > main.n").select("band", F.col("main.root").alias("main_root")))
+    placed = stage(placed.join(main, "band"), folder, "placed")
     # The sets go with the band's texts, so that no pair has to be written before it is decided.
-    open_bands = placed.where("apart").select("band").distinct()
-    left = placed.join(open_bands, "band", "left_semi")
-    of_a = left.where("apart").select("band", F.col("node").alias("a"), F.col("root").alias("root_a")).join(sets_of("a"), "a")
-    of_b = left.select("band", F.col("node").alias("b"), F.col("root").alias("root_b")).join(sets_of("b"), "b")
-    more = stage(of_a.join(of_b, (of_a["band"] == of_b["band"]) & (F.col("root_a") != F.col("root_b")) & linked())
-                 .select("a", "b").distinct(), folder, "more_links")
+    of_a = (placed.where("root <> main_root")
+            .select("band", F.col("node").alias("a"), F.col("root").alias("root_a")).join(sets_of("a"), "a"))
+    of_b = (placed.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"),
+                          (F.col("root") == F.col("main_root")).alias("in_main")).join(sets_of("b"), "b"))
+    once = (F.col("in_main") | (F.col("a") < F.col("b"))) & (first_shared_band("bands_a", "bands_b") == of_a["band"])
+    more = stage(of_a.join(of_b, (of_a["band"] == of_b["band"]) & (F.col("root_a") != F.col("root_b")) & once & linked())
+                 .select("a", "b"), folder, "more_links")
     grouped = components(links.unionByName(more), f"{folder}/all")
 
     ids = texts.join(grouped, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
