@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlake.operators import detect, health, intrusion, traffic
+from flowlake.operators import detect, health, intrusion, private_reports, traffic
 from flowlake.functions.addresses import PROFILES
 from flowlake.operators.ocsf import VENDOR_NAME, to_ocsf
 from flowlake.session import ensure_utc
@@ -74,6 +74,11 @@ def top_talkers(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFr
     return traffic.top_talkers(flows_of(spark, tables_dir), now)
 
 
+def private_network_reports(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Traffic and threat reports under the exact rule for private networks, in one table."""
+    return private_reports.private_network_reports(flows_of(spark, tables_dir), now)
+
+
 def syslog_by_severity(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Recent syslog messages per severity name and host."""
     ensure_utc(spark)
