@@ -10,10 +10,18 @@ import numpy as np
 
 #: Elements that start a block of their own. All others are part of the text around them.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
-figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table
-tbody tfoot thead tr ul""".split())
-#: Elements whose content is never shown as text of the page.
-HIDDEN = frozenset("button head iframe noscript object option script select style svg template textarea title video".split())
+figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html li main menu nav ol p pre section summary
+table tbody tfoot thead tr ul""".split())
+#: Elements whose content is never shown as text of the page. A head has only such ones, and options are in lists.
+HIDDEN = frozenset("""button datalist iframe noframes noscript object script select style svg template textarea title
+video""".split())
+#: Hidden elements that hold mere text for browsers, so that nothing but their own end tag ends them.
+PLAIN = frozenset("iframe noframes noscript script style textarea title".split())
+#: Start tags that end a hidden element whose own end tag is missing.
+ENDED_BY = {"button": frozenset(["button"]), "select": frozenset(["input", "select", "textarea"]),
+            "svg": BLOCKS | frozenset("b big br code em i img nobr s small span strong sub sup tt u var".split())}
+#: Parts of a drawing that may hold page elements.
+DRAWN = frozenset(["desc", "foreignobject", "title"])
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Words in class, id and role attributes that speak for or against an article.
 ARTICLE_WORDS = frozenset("""article articlebody blog body content contents copy entry hentry main maincontent news page
@@ -50,7 +58,19 @@ class PageTree(HTMLParser):
             self.blocks.append((self.open[-1], text))
         self.pieces = []
 
+    def end_head(self) -> None:
+        """What a head left open ends with it; later on, a page in a text field is no end of anything."""
+        if len(self.tags) == 1 and not self.blocks:
+            self.hidden = []
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.end_head()
+        if self.hidden and tag in ENDED_BY.get(self.hidden[0], ()) and DRAWN.isdisjoint(self.hidden):
+            ended = self.hidden[0]
+            self.hidden = []
+            if tag == ended == "select":
+                return  # a second start tag counts as the end tag
         if self.hidden or tag in HIDDEN:
             if tag not in VOID:
                 self.hidden.append(tag)
@@ -63,7 +83,7 @@ class PageTree(HTMLParser):
             return
         self.end_block()
         self.in_link = 0
-        if tag in ("html", "body", "hr"):
+        if tag in ("html", "head", "body", "hr"):
             return
         if self.tags[self.open[-1]] == "p" or tag == self.tags[self.open[-1]] == "li":
             self.open.pop()  # the next block ends a paragraph, and the next item an item
@@ -77,10 +97,16 @@ class PageTree(HTMLParser):
         self.open.append(len(self.tags) - 1)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in self.hidden:
+            del self.hidden[len(self.hidden) - 1 - self.hidden[::-1].index(tag):]
+            return
+        if tag == "head":
+            self.end_head()
         if self.hidden:
-            if tag in self.hidden:
-                del self.hidden[len(self.hidden) - 1 - self.hidden[::-1].index(tag):]
-        elif tag == "a":
+            if self.hidden[0] in PLAIN or tag not in (self.tags[i] for i in self.open):
+                return
+            self.hidden = []  # the element around it ends, and so does what is hidden
+        if tag == "a":
             self.in_link = max(0, self.in_link - 1)
         elif tag in BLOCKS:
             self.end_block()

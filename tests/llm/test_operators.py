@@ -240,3 +240,30 @@ def test_articles_of_unseen_pages(spark):
     assert right >= 95
     frame = spark.createDataFrame([(None,), ("",), ("<p>A &amp; b<br> c",)], "html string")
     assert {r.text for r in html_extract.extract_articles(frame, trees).collect()} <= {"", "A & b c"}
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><meta charset=utf-8><title>T</title><body>{}",
+    "<head><title>T</title>{}",
+    "<head><title>T</head><body>{}",
+    "<datalist><option value=a></datalist>{}",
+    "<datalist><option>T<option>T</datalist>{}",
+    "<select><optgroup><option>T<option>T</select>{}",
+    "<form><select><option>T</form>{}",
+    "<select><option>T<input>{}",
+    "<div><button>T</div>{}",
+    "<button>T<button>T</button>{}",
+    "<nav><svg><path d=M0></nav>{}",
+    "<svg><path d=M0>{}",
+    "<div><video><source src=v></div>{}",
+    "<noscript></div><p>T</noscript>{}",
+    "<svg><foreignObject><p>T</p></foreignObject></svg>{}",
+])
+def test_hidden_elements_end_without_their_end_tags(page):
+    """Made-up pages; T is what they hide."""
+    blocks = html_extract.PageTree(page.format("<article><p>One<p>Two</article>")).blocks
+    assert [text for _, text in blocks] == ["One", "Two"]
+
+
+def test_text_ends_a_head():
+    assert html_extract.PageTree("<head><title>T</title>One").blocks == [(0, "One")]
