@@ -69,10 +69,11 @@ FEATURES = {
     "capitals": "sqrt(n_capitals / (word_chars + 100))",
     "echoes": "sqrt(n_echoes / (n_words + 20))",
 }
-#: The share of a group's documents that its centre and spread are taken from.
-CORE = 0.75
+#: The share of a group's documents that its centre and spread are taken from. Odd documents have no
+#: say as long as they are fewer than the rest.
+CORE = 0.5
 #: The spread of the whole group over that of its core, for normal data of four features.
-CORE_FACTOR = 1.49
+CORE_FACTOR = 2.11
 #: A standard deviation that every feature has at least. Most texts have no symbols at all, and the
 #: first one isn't an outlier yet.
 LEAST_SPREAD = 0.05
@@ -122,8 +123,8 @@ def distance(features: list[str], prefix: str = "") -> Column:
 def robust_groups(rows: DataFrame, by: list[str], folder: str) -> DataFrame:
     """The minimum-covariance-determinant estimate of each group: (``by``, n_core, centre, spread).
 
-    Starts at the medians. Each step keeps the three quarters of the group
-    that lie nearest and takes their mean and covariance, so a minority of odd
+    Starts at the medians. Each step keeps the half of the group
+    that lies nearest and takes their mean and covariance, so a minority of odd
     documents has no say. All steps are grouped aggregates over all rows.
     """
     names = list(FEATURES)

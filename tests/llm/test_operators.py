@@ -166,6 +166,14 @@ def test_symbol_junk_is_an_outlier(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(1, 81))
 
 
+def test_junk_of_a_source_that_is_two_fifths_junk(spark):
+    """Made-up junk of several degrees, none of which may widen what counts as usual."""
+    text = lambda i, marks: " ".join(f"word{(i * k) % 211}" + "#%" * (k % 10 < marks) for k in range(1, 60))
+    rows = [(i, text(i, 0 if i <= 120 else 3 + i % 7), "en", "a", None, None) for i in range(1, 201)]
+    kept = quality.keep_good(spark.createDataFrame(rows, SCHEMA))
+    assert {r.doc_id for r in kept.collect()} == set(range(1, 121))
+
+
 def test_shards_are_even_and_keep_copies(docs, rows, empty):
     placed = sharding.assign_shards(docs, 6).collect()
     same([(r.doc_id, r.size, r.text_crc32) for r in placed],
