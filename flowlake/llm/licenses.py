@@ -16,8 +16,8 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 #: Labels of licences, the word that any mention has, and how texts name the licence: a regular
 #: expression over lower-case words with one space between two. Narrower licences come first.
 LICENSES = [
-    ("apache-2.0", "apache", "apache (?:software )?(?:license |licence )?(?:version |v)?2(?: 0)?(?: license)?"),
-    ("apache-1.1", "apache", "apache (?:software )?(?:license |licence )?(?:version |v)?1 1(?: license)?"),
+    ("apache-2.0", "apache", "apache (?:software )?(?:license |licence )?(?:version |v ?)?2(?: 0)?(?: license)?"),
+    ("apache-1.1", "apache", "apache (?:software )?(?:license |licence )?(?:version |v ?)?1 1(?: license)?"),
     ("apache", "apache", "apache (?:software )?licen[cs]e"),
     ("mit-0", "mit", "mit (?:0|no attribution)(?: license)?"),
     ("mit", "mit", "mit (?:x11 |expat )?licen[cs]e"),
@@ -26,32 +26,36 @@ LICENSES = [
     ("bsd-2-clause", "bsd", "bsd (?:2|two) clause(?: license)?"),
     ("bsd-0-clause", "bsd", "bsd (?:0|zero) clause(?: license)?"),
     ("bsd", "bsd", "bsd (?:style )?licen[cs]e"),
-    ("agpl-3.0", "affero", "(?:gnu )?affero general public licen[cs]e (?:version |v)?3(?: 0)?"),
+    ("agpl-3.0", "affero", "(?:gnu )?affero general public licen[cs]e (?:version |v ?)?3(?: 0)?"),
     ("agpl", "affero", "(?:gnu )?affero general public licen[cs]e"),
-    ("lgpl-3.0", "lesser", "(?:gnu )?lesser general public licen[cs]e (?:version |v)?3(?: 0)?"),
-    ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public licen[cs]e (?:version |v)?2 1"),
-    ("lgpl-2.0", "library", "(?:gnu )?library general public licen[cs]e (?:version |v)?2(?: 0)?"),
+    ("lgpl-3.0", "lesser", "(?:gnu )?lesser general public licen[cs]e (?:version |v ?)?3(?: 0)?"),
+    ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public licen[cs]e (?:version |v ?)?2 1"),
+    ("lgpl-2.0", "library", "(?:gnu )?library general public licen[cs]e (?:version |v ?)?2(?: 0)?"),
     ("lgpl", "lesser", "(?:gnu )?lesser general public licen[cs]e"),
-    ("gpl-3.0", "general", "(?:gnu )?general public licen[cs]e (?:version |v)?3(?: 0)?"),
-    ("gpl-2.0", "general", "(?:gnu )?general public licen[cs]e (?:version |v)?2(?: 0)?"),
-    ("gpl-1.0", "general", "(?:gnu )?general public licen[cs]e (?:version |v)?1(?: 0)?"),
+    ("gpl-3.0", "general", "(?:gnu )?general public licen[cs]e (?:version |v ?)?3(?: 0)?"),
+    ("gpl-2.0", "general", "(?:gnu )?general public licen[cs]e (?:version |v ?)?2(?: 0)?"),
+    ("gpl-1.0", "general", "(?:gnu )?general public licen[cs]e (?:version |v ?)?1(?: 0)?"),
     ("gpl", "general", "(?:gnu )?general public licen[cs]e"),
-    ("agpl-3.0", "agpl", "agpl ?v?3(?: 0)?"),
-    ("lgpl-3.0", "lgpl", "lgpl ?v?3(?: 0)?"),
-    ("lgpl-2.1", "lgpl", "lgpl ?v?2 1"),
-    ("gpl-3.0", "gpl", "(?:gnu )?gpl ?v?3(?: 0)?"),
-    ("gpl-2.0", "gpl", "(?:gnu )?gpl ?v?2(?: 0)?"),
-    ("gfdl-1.3", "documentation", "gnu free documentation licen[cs]e (?:version |v)?1 3"),
+    ("agpl-3.0", "agpl", "(?:gnu )?agpl ?(?:licen[cs]e )?(?:version |v ?)?3(?: 0)?"),
+    ("agpl", "agpl", "(?:gnu )?agpl"),
+    ("lgpl-3.0", "lgpl", "(?:gnu )?lgpl ?(?:licen[cs]e )?(?:version |v ?)?3(?: 0)?"),
+    ("lgpl-2.1", "lgpl", "(?:gnu )?lgpl ?(?:licen[cs]e )?(?:version |v ?)?2 1"),
+    ("lgpl-2.0", "lgpl", "(?:gnu )?lgpl ?(?:licen[cs]e )?(?:version |v ?)?2(?: 0)?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("gpl-3.0", "gpl", "(?:gnu )?gpl ?(?:licen[cs]e )?(?:version |v ?)?3(?: 0)?"),
+    ("gpl-2.0", "gpl", "(?:gnu )?gpl ?(?:licen[cs]e )?(?:version |v ?)?2(?: 0)?"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("gfdl-1.3", "documentation", "gnu free documentation licen[cs]e (?:version |v ?)?1 3"),
     ("gfdl", "documentation", "gnu free documentation licen[cs]e"),
-    ("mpl-2.0", "mozilla", "mozilla public licen[cs]e (?:version |v)?2(?: 0)?"),
-    ("mpl-1.1", "mozilla", "mozilla public licen[cs]e (?:version |v)?1 1"),
+    ("mpl-2.0", "mozilla", "mozilla public licen[cs]e (?:version |v ?)?2(?: 0)?"),
+    ("mpl-1.1", "mozilla", "mozilla public licen[cs]e (?:version |v ?)?1 1"),
     ("mpl", "mozilla", "mozilla public licen[cs]e"),
-    ("epl-2.0", "eclipse", "eclipse public licen[cs]e (?:version |v)?2(?: 0)?"),
-    ("epl-1.0", "eclipse", "eclipse public licen[cs]e(?: (?:version |v)?1(?: 0)?)?"),
+    ("epl-2.0", "eclipse", "eclipse public licen[cs]e (?:version |v ?)?2(?: 0)?"),
+    ("epl-1.0", "eclipse", "eclipse public licen[cs]e(?: (?:version |v ?)?1(?: 0)?)?"),
     ("cddl-1.0", "distribution", "common development and distribution licen[cs]e"),
     ("cpl-1.0", "common", "common public licen[cs]e"),
     ("eupl-1.2", "union", "european union public licen[cs]e"),
-    ("artistic-2.0", "artistic", "artistic licen[cs]e (?:version |v)?2(?: 0)?"),
+    ("artistic-2.0", "artistic", "artistic licen[cs]e (?:version |v ?)?2(?: 0)?"),
     ("artistic-1.0", "artistic", "artistic licen[cs]e"),
     ("bsl-1.0", "boost", "boost software licen[cs]e"),
     ("busl-1.1", "business", "business source licen[cs]e"),
@@ -68,6 +72,41 @@ LICENSES = [
     ("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
     ("public-domain", "domain", "(?:in|into|to) the public domain"),
 ]
+#: Names that mean a licence only after a notice, in rows like those above.
+SHORT_NAMES = [
+    ("mit", "mit", "mit"), ("apache", "apache", "apache"), ("bsd", "bsd", "bsd"), ("isc", "isc", "isc"),
+    ("zlib", "zlib", "zlib"), ("mpl-1.1", "mpl", "mpl ?(?:version |v ?)?1 1"),
+    ("mpl-2.0", "mpl", "mpl ?(?:version |v ?)?2(?: 0)?"), ("mpl", "mpl", "mpl"),
+    ("epl-2.0", "epl", "epl ?(?:version |v ?)?2(?: 0)?"), ("epl-1.0", "epl", "epl(?: ?(?:version |v ?)?1(?: 0)?)?"),
+    ("cddl-1.0", "cddl", "cddl"), ("eupl-1.2", "eupl", "eupl"), ("ofl-1.1", "ofl", "(?:sil )?ofl"),
+    ("odbl-1.0", "odbl", "odbl"), ("unlicense", "unlicense", "unlicense"),
+]
+#: Addresses of licences, as words. Those of Creative Commons are made below.
+LINKS = [
+    ("apache-2.0", "apache org", "apache org licenses license 2 0"),
+    ("agpl-3.0", "gnu org", "gnu org licenses agpl(?: 3 0)?"),
+    ("lgpl-2.1", "gnu org", "gnu org licenses (?:old licenses )?lgpl 2 1"),
+    ("lgpl-3.0", "gnu org", "gnu org licenses lgpl 3 0"),
+    ("lgpl", "gnu org", "gnu org (?:licenses|copyleft) lgpl"),
+    ("gpl-2.0", "gnu org", "gnu org licenses (?:old licenses )?gpl 2 0"),
+    ("gpl-3.0", "gnu org", "gnu org licenses gpl 3 0"),
+    ("gpl", "gnu org", "gnu org (?:licenses|copyleft) gpl"),
+    ("gfdl", "gnu org", "gnu org (?:licenses|copyleft) fdl"),
+    ("mpl-2.0", "mozilla org", "mozilla org mpl 2 0"),
+    ("unlicense", "unlicense org", "unlicense org"),
+    ("cc0-1.0", "creativecommons org", "creativecommons org publicdomain zero(?: 1 0)?"),
+    ("public-domain", "creativecommons org", "creativecommons org publicdomain mark(?: 1 0)?"),
+]
+#: How the texts of licences begin. The BSD licences differ only further on.
+OPENINGS = [
+    ("ofl-1.1", "font", "permission is hereby granted free of charge to any person obtaining a copy of the font"),
+    ("bsl-1.0", "organization", "permission is hereby granted free of charge to any person or organization"),
+    ("mit", "hereby", "permission is hereby granted free of charge"),
+    ("isc", "distribute", "permission to use copy modify and (?:or )?distribute this software for any purpose"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms"),
+    ("zlib", "provided", "this software is provided as is without any express or implied warranty"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software"),
+]
 #: The optional terms of a Creative Commons licence, in short and in words.
 CC_TERMS = [("by-nc-nd", "noncommercial noderivatives"), ("by-nc-sa", "noncommercial sharealike"),
             ("by-nc", "noncommercial"), ("by-nd", "noderivatives"), ("by-sa", "sharealike"), ("by", "")]
@@ -98,6 +137,7 @@ def creative_commons() -> list[tuple[str, str, str]]:
         for version in CC_VERSIONS:
             label, number = f"cc-{terms}" + f"-{version}" * bool(version), " " + version.replace(".", " ") if version else ""
             rows.append((label, "cc", f"cc {terms.replace('-', ' ')}{number}"))
+            rows.append((label, "creativecommons", f"creativecommons org licenses {terms.replace('-', ' ')}{number}"))
             long = re.sub(r"(non|no|share)(commercial|derivatives|alike)", r"\1 ?\2", words)
             rows.append((label, "creative", f"creative commons attribution{' ' + long if long else ''}"
                                             f"(?: international)?{number}"))
@@ -105,14 +145,15 @@ def creative_commons() -> list[tuple[str, str, str]]:
 
 
 def signature_rules() -> list[Rule]:
-    """All rules in the order of their priority: tags, notices, then bare names."""
+    """All rules in the order of their priority: tags, notices, then names, links and opening sentences."""
     known = LICENSES + creative_commons()
-    tags = [Rule(label, "spdx license", "identifier", "spdx license identifier "
-                 + re.escape(label.replace("-", " ").replace(".", " ")).replace("\\ ", " ") + "(?: only| or later)?", TAG)
-            for label in dict.fromkeys(row[0] for row in known)]
+    labels = {label: re.sub("[-.]", " ", label) for label, _, _ in known}
+    tags = [Rule(label, "spdx license", "identifier", f"spdx license identifier {words}(?: only| or later)?", TAG)
+            for label, words in labels.items()]
+    listed = [(label, "org licens", f"(?:opensource|spdx) org licenses? {words}") for label, words in labels.items()]
     notices = [Rule(label, "", keyword, f"(?:{'|'.join(NOTICES)}) (?:the )?(?:terms of )?(?:the )?(?:{name})", NOTICE)
-               for label, keyword, name in known]
-    return tags + notices + [Rule(label, "", keyword, name, NAME) for label, keyword, name in known]
+               for label, keyword, name in known + SHORT_NAMES]
+    return tags + notices + [Rule(label, "", keyword, name, NAME) for label, keyword, name in LINKS + known + listed + OPENINGS]
 
 
 #: The beginnings of all signatures: what the text is searched for before any rule is tried.
@@ -120,7 +161,10 @@ STARTS = [*PHRASES, *NOTICES, "spdx license", "apache", "mit", "bsd", "gnu", "af
           "library general", "general public", "agpl[0-9v]*", "lgpl[0-9v]*", "gpl[0-9v]*", "mozilla public",
           "eclipse public", "common development", "common public", "european union", "artistic", "boost software",
           "business source", "isc", "zlib", "python software", "php", "sil open", "openssl", "postgresql",
-          "the unlicense", "wtfpl", "open database", "cc0", "cc by", "creative commons", "(?:in|into|to) the public"]
+          "the unlicense", "wtfpl", "open database", "cc0", "cc by", "creative commons", "(?:in|into|to) the public",
+          "(?:creativecommons|opensource|spdx|mozilla|unlicense) org", "permission is hereby granted",
+          "permission to use copy", "redistribution and use", "this software is provided as is",
+          "this is free and unencumbered"]
 #: Starts that are common words by themselves count only with what must follow.
 FOLLOWED = {"mit": "mit (?:0|no|x11|expat|licen)", "isc": "isc licen", "php": "php licen"}
 

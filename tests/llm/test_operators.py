@@ -228,6 +228,29 @@ def test_licences(spark):
         [(0, 8, "apache-2.0")], [(0, 2, "cc-by"), (2, 7, "cc-by-nc-4.0")], [], [], [(0, 4, "mit")], []]
 
 
+def test_wordings_of_licences(spark):
+    wordings = {
+        "Licensed under MIT.": "mit", "Released under the GNU GPL.": "gpl", "Distributed under BSD": "bsd",
+        "GPL version 3": "gpl-3.0", "LGPL version 3": "lgpl-3.0", "GNU AGPL version 3": "agpl-3.0", "LGPL v2.1": "lgpl-2.1",
+        "the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0", "released under MPL 2.0": "mpl-2.0",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa-4.0",
+        "http://creativecommons.org/publicdomain/zero/1.0/": "cc0-1.0",
+        "http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0", "https://www.gnu.org/licenses/gpl-3.0.html": "gpl-3.0",
+        "https://www.gnu.org/licenses/": None, "https://opensource.org/licenses/BSD-3-Clause": "bsd-3-clause",
+        "https://opensource.org/license/mit": "mit", "https://mozilla.org/MPL/2.0/": "mpl-2.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining": "bsl-1.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software": "ofl-1.1",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee": "isc",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "This software is provided 'as-is', without any express or implied warranty.": "zlib",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "He went to MIT and got permission to use the lab": None,
+    }
+    found = licenses.find_licenses(spark.createDataFrame([(w,) for w in wordings], "text string")).collect()
+    assert {r.doc.text: r.detections[0].label if r.detections else None for r in found} == wordings
+
+
 def test_token_counts_equal_the_library(docs):
     import sentencepiece
     from tokenizers import Tokenizer, models
