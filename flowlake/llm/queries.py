@@ -8,7 +8,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.llm import bpe, decontaminate, html_extract, licenses, line_dedup, near_dedup, quality, sharding, token_counts, url_filter
+from flowlake.llm import bpe, decontaminate, html_extract, licenses, line_dedup, near_dedup, quality, sharding, token_counts, toxicity, url_filter
 from flowlake.sources.tables import scan_table
 
 
@@ -121,3 +121,13 @@ def count_unigram_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: st
     pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
     docs = scan_table(spark, "documents", tables_dir).select("doc_id", "text")
     return token_counts.count_tokens(docs, pieces).select("doc_id", "token_count.n_tokens", "token_count.score")
+
+
+def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, by a lexicon learned from four fifths of the labelled ones."""
+    docs = scan_table(spark, "documents", tables_dir).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = scan_table(spark, "labels", tables_dir).where(~held_out)
+    lexicon = toxicity.learn_lexicon(toxicity.labelled_sample(docs, labels))
+    return toxicity.score_toxicity(docs, lexicon, output="score").select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
