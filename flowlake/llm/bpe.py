@@ -17,12 +17,13 @@ from heapq import heapify, heappop, heappush
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlake.llm.frames import add_column
+from flowlake.llm.frames import add_column, unused_name
 
 #: Words, and stretches without white space, whose encoding a task keeps.
-CACHED_WORDS, CACHED_CHUNKS = 300_000, 100_000
+CACHED_WORDS, CACHED_CHUNKS = 200_000, 60_000
 #: A queue entry is a merge's rank, then the place of its left symbol in so many bits.
 PLACE_BITS = 40
 PLACE_MASK = (1 << PLACE_BITS) - 1
@@ -176,6 +177,26 @@ def decode_ids(encoded: DataFrame, definition: str, ids: str = "token_ids", outp
     return add_column(encoded, output, T.StringType(), run)
 
 
+def code_texts(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
+    """``docs`` plus ``token_ids`` and ``decoded``: both directions in one pass.
+
+    Equal to :func:`encode_texts` and :func:`decode_ids` one after the other,
+    but each task holds the vocabulary once and no text travels twice.
+    """
+    coder = Lazy(definition)
+
+    def run(batch: pa.RecordBatch) -> pa.Array:
+        both = coder.get()
+        ids = [both.encode(t.as_py() or "") for t in batch.column(text)]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(both.decode, ids), pa.string())],
+                                          ["token_ids", "decoded"])
+
+    kind = T.StructType([T.StructField("token_ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
+    rest = docs.drop("token_ids", "decoded")
+    name = unused_name(rest, "coded")
+    return add_column(rest, name, kind, run).withColumns({c: F.col(name)[c] for c in kind.names}).drop(name)
+
+
 class Lazy:
     """Builds the tables of a vocabulary once in each task, not on the driver."""
 

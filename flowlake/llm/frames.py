@@ -60,6 +60,14 @@ def add_column(df: DataFrame, name: str, dtype: T.DataType,
     return rest.mapInArrow(run, schema)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it until ``df`` has no such column in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` worked out once, however often ``body`` names it.
 

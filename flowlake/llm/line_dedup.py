@@ -11,6 +11,8 @@ from flowlake.llm.frames import let, lower_ascii, stage, stage_dir, with_row_key
 BATCHES = 4
 #: Runs of one level that are merged into one run of the next.
 FAN_OUT = 3
+#: A line that has more than this share of all places is joined without a shuffle; there are fewer such lines than this.
+FREQUENT = 4096
 #: Two 64-bit hashes name a line, so that even 10^12 lines hardly ever clash.
 LINE = ["line_hash", "line_check"]
 
@@ -83,14 +85,18 @@ def shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
         .select("row_id", "row_text", "place", F.xxhash64("line_key").alias("line_hash"),
                 F.xxhash64(F.lit("check"), "line_key").alias("line_check")), folder, "places")
     # Each document counts once for a line, and documents without an id count as one.
-    holders = places.groupBy(*LINE, "row_id").agg(F.lit(1).alias("n"))
-    common = stage(holders.groupBy(*LINE).agg(F.sum("n").alias("n_docs")).where(F.col("n_docs") >= min_docs),
-                   folder, "common")
-    bounds = places.agg(F.percentile_approx("row_id", [i / BATCHES for i in range(1, BATCHES)]).alias("bounds"))
+    holders = places.groupBy(*LINE, "row_id").agg(F.count("*").alias("n"))
+    common = stage(holders.groupBy(*LINE).agg(F.count("*").alias("n_docs"), F.sum("n").alias("n_places"))
+                   .where(F.col("n_docs") >= min_docs).select(*LINE, "n_places"), folder, "common")
+    totals = places.agg(F.count("*").alias("n"), F.percentile_approx(
+        "row_id", [i / BATCHES for i in range(1, BATCHES)]).alias("bounds")).first()
+    # Places of one line would all meet in one task, so the few very frequent lines go to the places instead.
+    frequent = common.where(F.col("n_places") * FREQUENT > totals.n).select(*LINE, F.lit(True).alias("is_frequent"))
+    marked = places.join(F.broadcast(frequent), LINE, "left")
+    bounds = F.array(*map(F.lit, totals.bounds or [])).cast(f"array<{dict(places.dtypes)['row_id']}>")
     shared = stage(
-        places.join(common, LINE, "left_semi").crossJoin(F.broadcast(bounds))  # one row
-        .withColumn("batch", F.size(F.filter(F.coalesce("bounds", F.array()), lambda b: b < F.col("row_id"))))
-        .drop("bounds"), folder, "shared")
+        marked.where("is_frequent").unionByName(marked.where("is_frequent IS NULL").join(common, LINE, "left_semi"))
+        .withColumn("batch", F.size(F.filter(bounds, lambda b: b < F.col("row_id")))), folder, "shared")
     runs = LineRuns(spark, f"{folder}/runs")
     for batch in reversed(range(BATCHES)):
         mine = F.col("batch") == batch
@@ -98,13 +104,16 @@ def shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
             mine = mine | F.col("batch").isNull() | (F.col("batch") < 0)
         held = shared.where(mine).groupBy(*LINE).agg(F.max("row_id").alias("holder"))
         runs.add(runs.unseen(held))
-    return (shared.join(runs.all(), LINE).where(~F.col("row_id").eqNullSafe(F.col("holder")))
+    last = runs.all()
+    held = (shared.where("is_frequent").join(F.broadcast(last.join(F.broadcast(frequent), LINE, "left_semi")), LINE)
+            .unionByName(shared.where("is_frequent IS NULL").join(last, LINE)))
+    return (held.where(~F.col("row_id").eqNullSafe(F.col("holder")))
             .groupBy("row_id", "row_text").agg(F.sort_array(F.collect_set("place")).alias("places")))
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
                       key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc, n_lines, n_dropped, kept_text): each row of ``docs`` as a struct, and what is left of its text.
+    """(doc, n_lines, n_dropped, kept_text): each row of ``docs`` as a struct without its text, and what is left of that.
 
     See :func:`shared_lines` for the rule. A null or empty text is one empty
     line and stays. Null ids count as the smallest id and as one document.
@@ -112,7 +121,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     """
     places = shared_lines(docs, min_chars, min_docs, key, text).withColumnsRenamed(
         {"row_id": "drop_id", "row_text": "drop_text"})
-    rows = with_row_key(docs, key, text)
+    # The text travels once: outside of the struct.
+    rows = with_row_key(docs, key, text).withColumn("doc", F.col("doc").dropFields(text))
     joined = rows.join(places, (rows["row_text"] == places["drop_text"])
                        & rows["row_id"].eqNullSafe(places["drop_id"]), "left")
     cuts = F.coalesce("places", F.array().cast("array<int>"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +26,7 @@ def bpe_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     """Encode and decode every document; digests of the ids and of the decoded text."""
     definition = read_vocabulary("word_bpe_49k.json", tokenizer_dir)
     docs = scan_table(spark, "documents", tables_dir).select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, definition).drop("text")
-    return bpe.decode_ids(encoded, definition).select(
+    return bpe.code_texts(docs, definition).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -117,6 +115,8 @@ def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_unigram_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of tokens of every document, and the score of its best segmentation."""
+    import sentencepiece  # only this function needs the package
+
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model", tokenizer_dir))
     pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
     docs = scan_table(spark, "documents", tables_dir).select("doc_id", "text")
