@@ -15,14 +15,17 @@ from flowlake.llm.frames import add_column
 from flowlake.llm.html_tree import PageTree
 
 #: Made-up pages that the trees are trained on.
-TRAINING_PAGES = 600
-TREES, DEPTH = 20, 4
+TRAINING_PAGES = 2000
+TREES, DEPTH = 30, 5
 #: A word that only the articles of training pages have.
 MARK = "\ue000"
 
 #: How sites write the parts of a page: tags with their attributes.
 ARTICLES = ["article", "main", 'div class="post-content"', 'div id="content"', 'section class="entry"', 'div class="story-body"',
             'div role="main"', 'div id="main-text"', "div", 'article class="post hentry"', "section"]
+#: Names that articles carry too, though they sound like other parts.
+MISLEADING = ["related-story", "with-sidebar", "has-comments", "top-story", "post-header-large", "single-author", "sponsored-report",
+              "tag-news", "no-ads", "share-enabled"]
 PARTS = {
     "menu": ["nav", 'div class="menu"', 'ul id="navigation"', 'div role="navigation"', 'ul class="breadcrumbs"', "div"],
     "header": ["header", 'div id="header"', 'div class="masthead"', 'div class="top-bar"'],
@@ -64,16 +67,39 @@ def made_up_page(rng: random.Random) -> str:
         return element(opening, inside)
 
     def article() -> str:
-        blocks = [element("h1", MARK + text(2, 12))] if rng.random() < 0.8 else []
+        # Some articles are full of links.
+        link_share = rng.choice([0, 0, 0, 0.05, 0.2, 0.7])
+
+        def own(tag: str, least: int, most: int) -> str:
+            """A block of the article: its words, some of them in links, or all in one."""
+            words = text(least, most)
+            if link_share and rng.random() < 0.2:
+                words = f'<a href="/">{words}</a>'
+            elif link_share:
+                words = " ".join(f'<a href="/">{w}</a>' if rng.random() < link_share else w for w in words.split(" "))
+            return element(tag, MARK + words)
+
+        blocks = [own("h1", 2, 12)] if rng.random() < 0.8 else []
+        if blocks and rng.random() < 0.4:
+            blocks = [element(rng.choice(["header", 'header class="entry-header"', 'div class="headline"']),
+                              blocks[0] + (own("p", 3, 25) if rng.random() < 0.5 else ""))]
         for _ in range(rng.choice([1, 1, 2, 4, 8, 15])):
-            blocks.append(element(rng.choice(["p"] * 8 + ["h2", "blockquote", "pre", "div"]), MARK + text(1, rng.choice([2, 15, 90]))))
+            blocks.append(own(rng.choice(["p"] * 8 + ["h2", "blockquote", "pre", "div"]), 1, rng.choice([2, 15, 90])))
             if rng.random() < 0.08:
-                blocks.append("<ul>" + "".join(element("li", MARK + text(1, 15)) for _ in range(4)) + "</ul>")
+                blocks.append("<ul>" + "".join(own("li", 1, 15) for _ in range(4)) + "</ul>")
+            if rng.random() < 0.06:
+                blocks.append(element("figure", "<img>" + own("figcaption", 2, 20)))
             if rng.random() < 0.06:
                 blocks.append(part(rng.choice(["ad", "form", "notice", "aside"])))
         if rng.random() < 0.1:
             blocks.append(part("comments"))
-        return element(rng.choice(ARTICLES), "".join(blocks))
+        opening = rng.choice(ARTICLES)
+        if rng.random() < 0.35:
+            tag = opening.split()[0]
+            # A nameless div would not tell an article from anything else.
+            name = rng.choice(["article", "post", "story"] + [""] * (tag in ("article", "main")))
+            opening = f'{tag} class="{name} {rng.choice(MISLEADING)}"'
+        return element(opening, "".join(blocks))
 
     parts = [part(k) for k in BEFORE if rng.random() < 0.45]
     parts += [article()] + [part(k) for k in AFTER if rng.random() < 0.45]
@@ -163,8 +189,10 @@ def extract_articles(pages: DataFrame, trees: Trees, html: str = "html", output:
     """``pages`` plus ``output``, the main text of each whole page.
 
     Character references are decoded and white space within a block becomes
-    one space. A null or empty page gives an empty text. Pages are independent
-    of each other, so repeated ones give equal texts.
+    one space. A null or empty page gives an empty text, and so does one
+    without an article. Any text counts as a page, see :class:`PageTree`.
+    Pages are independent of each other, so repeated ones give equal texts; an
+    empty table gives no rows, and other columns stay.
     """
     def run(batch: pa.RecordBatch) -> pa.Array:
         return pa.array((main_text(page.as_py(), trees) for page in batch.column(html)), pa.string())

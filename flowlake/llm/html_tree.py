@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from math import log1p
 
@@ -39,8 +40,26 @@ KINDS = {**dict.fromkeys(("article", "main"), 0), **dict.fromkeys(("nav", "aside
          **dict.fromkeys(("h1", "h2", "h3", "h4", "h5", "h6"), 4)}
 
 
+#: What ends a comment, and what starts markup.
+COMMENT_END = re.compile("(?<=<!--)-?>|--!?>")
+MARKUP = re.compile("<[A-Za-z/!?]")
+
+
+def without_cut_tag(page: str) -> str:
+    """A page without the unfinished tag at its end. So each tag has an end, and is looked at once."""
+    end = page.rfind(">") + 1
+    cut = MARKUP.search(page, end)
+    return page[:cut.start()] if cut else page
+
+
 class PageTree(HTMLParser):
-    """The block elements in page order, parents first, and the blocks of text with the element each is in."""
+    """The block elements in page order, parents first, and the blocks of text with the element each is in.
+
+    Any text is a page. What browsers don't show is left out: declarations and
+    ``<![...>`` up to the next ``>``, a comment that doesn't end with all that
+    follows, and tags that are cut off or have an open quotation mark. The
+    work grows with the length of the page, however broken it is.
+    """
 
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
@@ -48,10 +67,35 @@ class PageTree(HTMLParser):
         self.links, self.inner = [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self.open, self.hidden, self.in_link, self.pieces = [0], [], 0, []
-        self.feed(page)
+        self.in_tag, self.standing = False, Counter()
+        self.feed(without_cut_tag(page))
         self.close()
         self.end_block()
 
+    def skip(self, place: int) -> int:
+        """The place after the next ``>`` from ``place`` on, or the end of the page."""
+        return self.rawdata.find(">", place) + 1 or len(self.rawdata)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        end = COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self.skip(i)
+
+    parse_pi = parse_html_declaration
+
+    def parse_starttag(self, i: int) -> int:
+        self.in_tag = True  # the parser takes a tag that it can't read for text
+        end = super().parse_starttag(i)
+        self.in_tag = False
+        return end if end > i and self.rawdata[end - 1] == ">" else self.skip(max(i, end))
+
+    def close_from(self, place: int) -> None:
+        """End the open element at ``place`` and all within it."""
+        self.standing.subtract(self.tags[i] for i in self.open[place:])
+        del self.open[place:]
+
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
@@ -86,7 +130,7 @@ class PageTree(HTMLParser):
         if tag in ("html", "head", "body", "hr"):
             return
         if self.tags[self.open[-1]] == "p" or tag == self.tags[self.open[-1]] == "li":
-            self.open.pop()  # the next block ends a paragraph, and the next item an item
+            self.close_from(len(self.open) - 1)  # the next block ends a paragraph, and the next item an item
         named = [w.lower() for name, value in attrs if name in ("class", "id", "role", "itemprop")
                  for w in ATTRIBUTE_WORD.findall(value or "")]
         self.parents.append(self.open[-1])
@@ -95,6 +139,7 @@ class PageTree(HTMLParser):
         self.links.append(0)
         self.inner.append(0)
         self.open.append(len(self.tags) - 1)
+        self.standing[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self.hidden:
@@ -103,20 +148,18 @@ class PageTree(HTMLParser):
         if tag == "head":
             self.end_head()
         if self.hidden:
-            if self.hidden[0] in PLAIN or tag not in (self.tags[i] for i in self.open):
+            if self.hidden[0] in PLAIN or not self.standing[tag]:
                 return
             self.hidden = []  # the element around it ends, and so does what is hidden
         if tag == "a":
             self.in_link = max(0, self.in_link - 1)
         elif tag in BLOCKS:
             self.end_block()
-            for i in range(len(self.open) - 1, 0, -1):
-                if self.tags[self.open[i]] == tag:
-                    del self.open[i:]
-                    break
+            if self.standing[tag]:
+                self.close_from(next(i for i in range(len(self.open) - 1, 0, -1) if self.tags[self.open[i]] == tag))
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.hidden and not self.in_tag:
             self.pieces.append(data)
             if self.in_link:
                 self.links[self.open[-1]] += len(data)
@@ -131,9 +174,11 @@ class PageTree(HTMLParser):
             counts[node] += 1
         links, tags, size = list(self.links), [1 + i for i in self.inner], [1] * n
         children, kids_like, largest = [0] * n, {}, [0] * n
+        titles = [int(KINDS.get(tag) == 4) for tag in self.tags]
+        prose = [chars[i] if tag == "p" else 0 for i, tag in enumerate(self.tags)]
         for i in range(n - 1, 0, -1):
             up = self.parents[i]
-            for total in (chars, marks, counts, links, tags, size):
+            for total in (chars, marks, counts, links, tags, size, titles, prose):
                 total[up] += total[i]
             largest[up] = max(largest[up], chars[i])
             children[up] += 1
@@ -153,5 +198,8 @@ class PageTree(HTMLParser):
                          links[i] / (1 + chars[i]), chars[i] / tags[i], marks[i] / (1 + chars[i]),
                          chars[i] / (1 + counts[i]), log1p(size[i]),
                          seen[up] / children[up] if i else 0.0, kids_like[up, self.tags[i]] if i else 0,
-                         chars[i] / (1 + largest[up]) if i else 1.0))
+                         chars[i] / (1 + largest[up]) if i else 1.0,
+                         titles[i], prose[i] / (1 + chars[i]), chars[up] / whole if i else 1.0,
+                         links[up] / (1 + chars[up]) if i else 0.0, prose[up] / (1 + chars[up]) if i else 0.0,
+                         *(min(w, 1) for w in (self.words[up] if i else (0, 0)))))
         return np.array(rows, np.float32)
