@@ -39,6 +39,6 @@ def asc_first(*cols: str) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def top(df, k: int, *order: Column):
-    """The first ``k`` rows in ``order``; Spark plans this as TakeOrderedAndProject."""
-    return df.orderBy(*order).limit(k)
+def top(df, k: int | None, *order: Column):
+    """The first ``k`` rows in ``order``, which Spark plans as TakeOrderedAndProject; all rows, unsorted, for None."""
+    return df if k is None else df.orderBy(*order).limit(k)

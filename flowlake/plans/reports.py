@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlake.operators import detect, health, intrusion, private_reports, traffic
+from flowlake.operators import (detect, exporters, flagged, health, intrusion, outages, private_reports, sessions,
+                                traffic)
 from flowlake.functions.addresses import PROFILES
 from flowlake.operators.ocsf import VENDOR_NAME, to_ocsf
-from flowlake.session import ensure_utc
-from flowlake.sources.tables import landing_tables, scan_table
+from flowlake.session import ensure_utc, run_dir
+from flowlake.sources.tables import landing_tables, scan_table, spread
 
 # Report time used by the look-back reports when none is given.
 DEFAULT_NOW = "2026-04-20 00:00:00"
@@ -172,6 +173,39 @@ def beaconing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intrusion.beaconing(all_flows(spark, tables_dir))
 
 
+def site_and_branch_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All flows of the main site and of its branches."""
+    return flows_of(spark, tables_dir).unionByName(scan_table(spark, "branch_flows", tables_dir))
+
+
+def flow_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 15_000) -> DataFrame:
+    """Whole sessions from the records that routers export piecemeal."""
+    return sessions.flow_sessions(site_and_branch_flows(spark, tables_dir), gap_ms)
+
+
+def link_outage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every interface outage with its length and the device's error messages during it."""
+    ensure_utc(spark)
+    return outages.outage_report(scan_table(spark, "snmp_traps", tables_dir), scan_table(spark, "event_logs", tables_dir))
+
+
+def exporter_flow_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flow records that each exporter sent and that never arrived."""
+    return exporters.exporter_flow_loss(spread(scan_table(spark, "flow_datagrams", tables_dir)))
+
+
+def sampled_traffic_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each exporter's hourly traffic, scaled up where its router samples packets."""
+    ensure_utc(spark)
+    return exporters.sampled_traffic(spread(scan_table(spark, "flow_datagrams", tables_dir)))
+
+
+def flagged_ip_feed(spark: SparkSession, tables_dir: str, view: str = "flagged_ip_feed") -> DataFrame:
+    """Publish every flagged address with its findings as the catalog view ``view``, and return it."""
+    feed = flagged.flagged_addresses(site_and_branch_flows(spark, tables_dir))
+    return flagged.publish(spark, feed, f"{run_dir(spark, 'flagged-ip-feed')}/feed", view)
+
+
 def exfiltration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Internal-to-external conversations above ten million bytes."""
     return detect.exfiltration(flows_of(spark, tables_dir))

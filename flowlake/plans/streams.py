@@ -11,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlake.session import ensure_utc, run_dir
 from flowlake.sources.tables import table_path
+from flowlake.streaming import alerts
 from flowlake.streaming import flows as flow_streams
 from flowlake.streaming.ingest import sink_counts
 
 
-def _source(spark: SparkSession, tables_dir: str) -> str:
-    """The flow table as a stream source path.
+def _source(spark: SparkSession, tables_dir: str, table: str = "netflow_v9") -> str:
+    """A flow table as a stream source path.
 
     A file stream source lists a folder; when the table is a single Parquet
     file, a glob matching just that file makes its folder the base path.
     """
     ensure_utc(spark)
-    path = table_path(tables_dir, "netflow_v9")
+    path = table_path(tables_dir, table)
     return path[:-1] + "[" + path[-1] + "]"
 
 
@@ -76,3 +77,23 @@ OCSF_STREAMING_JOB_SQL = """
 SELECT 'netflow_stream' AS table_name, COUNT(*) AS row_count FROM netflow_v9
 UNION ALL SELECT 'netflow_ocsf_stream', COUNT(*) FROM netflow_v9
 """
+
+
+def stream_scan_alerts(spark: SparkSession, tables_dir: str, threshold: int = 20, lateness: str = "14 days") -> DataFrame:
+    """Stream the flows of the main site and its branches and return the port-scan alerts that they raise."""
+    folder = run_dir(spark, "scan-alerts")
+    sources = [_source(spark, tables_dir, table) for table in ("netflow_v9", "branch_flows")]
+    alerts.stream_scan_alerts(spark, sources, f"{folder}/alerts", f"{folder}/_checkpoints/alerts",
+                              threshold, lateness).awaitTermination()
+    return spark.read.schema(alerts.ALERTS).parquet(f"{folder}/alerts")
+
+
+#: The sources and hours that must be alerted; the number of ports depends on when an alert is raised.
+SCAN_ALERTS_SQL = """
+SELECT src_ip, date_trunc('hour', ingestion_time) AS hour
+FROM (SELECT src_ip, dst_port, ingestion_time FROM netflow_v9
+      UNION ALL SELECT src_ip, dst_port, ingestion_time FROM branch_flows)
+WHERE src_ip IS NOT NULL AND dst_port IS NOT NULL AND ingestion_time IS NOT NULL
+GROUP BY ALL
+HAVING COUNT(DISTINCT dst_port) > 20
+"""

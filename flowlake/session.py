@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 # Settings every flowlake session wants: adaptive execution for runtime
 # re-planning (partition coalescing and skew splitting), UTC for all time labels,
-# and no web UI.
+# and no web UI. Streams keep their state on disk (RocksDB), so that it may outgrow
+# an executor's memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

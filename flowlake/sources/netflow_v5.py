@@ -58,12 +58,12 @@ def with_header(datagrams: DataFrame, packet: str = "packet") -> DataFrame:
                             length.alias("length"), error.alias("error"))
 
 
-def decode_netflow_v5(datagrams: DataFrame, packet: str = "packet") -> DataFrame:
+def decode_netflow_v5(datagrams: DataFrame, packet: str = "packet", keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per record of every valid datagram (invalid ones give none).
 
     Start and end times are absolute: the export time minus the record's
     uptime offset, modulo 2^32 so a wrapped uptime counter still gives the
-    right instant. Sampling is not applied.
+    right instant. Sampling is not applied. ``keep`` names header fields to add.
     """
     headed = with_header(datagrams, packet).where(F.col("error").isNull() & (F.col("count") > 0))
     records = headed.select(
@@ -89,7 +89,7 @@ def decode_netflow_v5(datagrams: DataFrame, packet: str = "packet") -> DataFrame
         field("tcp_flags").cast("int").alias("tcp_flags"), field("protocol").cast("int").alias("protocol"),
         field("tos").cast("int").alias("tos"), field("src_as").cast("int").alias("src_as"),
         field("dst_as").cast("int").alias("dst_as"), field("src_mask").cast("int").alias("src_mask"),
-        field("dst_mask").cast("int").alias("dst_mask"))
+        field("dst_mask").cast("int").alias("dst_mask"), *keep)
 
 
 def datagram_flows(decoded: DataFrame, now, collector: str) -> DataFrame:

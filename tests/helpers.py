@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("netflow_v9", "event_logs", "snmp_traps", "metric_payloads", "flow_datagrams",
-          "syslog_frames")
+          "syslog_frames", "branch_flows")
 
 
 def duck(tables_dir: str):
