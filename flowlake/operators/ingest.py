@@ -99,8 +99,8 @@ def _first_error(checks: list[tuple[Column, str]]) -> Column:
     return error
 
 
-def flows_from_metrics(metrics: DataFrame, now=None) -> DataFrame:
-    """Netflow metrics typed as flow rows, with ``error`` set for untypeable ones."""
+def flow_error() -> Column:
+    """Why a netflow metric can't be typed, else NULL."""
     name_known = protocol_number(typed("string", "fields", "protocol")).isNotNull()
     checks = [
         (present("fields", "protocol") & (kind_of("fields", "protocol") != "STRING"),
@@ -111,6 +111,19 @@ def flows_from_metrics(metrics: DataFrame, now=None) -> DataFrame:
         (untypeable("bigint", "fields", "in_packets"), "untypeable in_packets"),
         (~name_known & untypeable("int", "fields", "protocol_number"), "untypeable protocol_number"),
     ]
+    return _first_error(checks)
+
+
+def log_error() -> Column:
+    """Why a syslog metric can't be typed, else NULL."""
+    return _first_error([
+        (untypeable("int", "fields", "severity_code"), "untypeable severity_code"),
+        (untypeable("int", "fields", "facility_code"), "untypeable facility_code"),
+    ])
+
+
+def flows_from_metrics(metrics: DataFrame, now=None) -> DataFrame:
+    """Netflow metrics typed as flow rows, with ``error`` set for untypeable ones."""
     name = text("fields", "protocol")
     return metrics.select(
         "payload_id", "metric_index",
@@ -125,15 +138,11 @@ def flows_from_metrics(metrics: DataFrame, now=None) -> DataFrame:
         text("tags", "source").alias("agent_host"),
         as_time(now).alias("ingestion_time"),
         text("tags", "host").alias("host"),
-        _first_error(checks).alias("error"))
+        flow_error().alias("error"))
 
 
 def logs_from_metrics(metrics: DataFrame, now=None) -> DataFrame:
     """Syslog metrics typed as log rows, with ``error`` set for untypeable ones."""
-    checks = [
-        (untypeable("int", "fields", "severity_code"), "untypeable severity_code"),
-        (untypeable("int", "fields", "facility_code"), "untypeable facility_code"),
-    ]
     app = F.when(has_key("fields", "appname"), text("fields", "appname")).otherwise(text("tags", "appname"))
     hostname = F.when(has_key("tags", "hostname"), text("tags", "hostname")).otherwise(
         text("fields", "hostname"))
@@ -151,7 +160,7 @@ def logs_from_metrics(metrics: DataFrame, now=None) -> DataFrame:
         as_time(now).alias("ingestion_time"),
         text("tags", "host").alias("host"),
         text("tags", "source").alias("source"),
-        _first_error(checks).alias("error"))
+        log_error().alias("error"))
 
 
 def traps_from_metrics(metrics: DataFrame, now=None) -> DataFrame:
@@ -194,28 +203,18 @@ def landing_rows(typed_df: DataFrame, schema_names: list[str]) -> DataFrame:
         *[F.col(n) if n in present_cols else F.lit(None).cast(kinds[n]).alias(n) for n in schema_names])
 
 
-def ingest_counts(payloads: DataFrame, now=None) -> DataFrame:
+def ingest_counts(payloads: DataFrame) -> DataFrame:
     """Per payload: malformed flag, metrics routed, rows typed cleanly, and errors.
 
-    One aggregation over the routed metrics, joined back to the payloads by
-    ``payload_id`` (both sides are hash-partitioned on it, one row per payload).
+    One parse and one aggregate; a metric's kind decides which errors it can have.
     """
-    from flowlake.sources.payloads import metrics_of, parsed
-
-    docs = parsed(payloads)
-    routed = route_metrics(metrics_of(docs))
-    per_target = []
-    for target in ROUTES.values():
-        rows = typed_rows(routed, target, now)
-        per_target.append(rows.select("payload_id", F.col("error").isNotNull().alias("bad")))
-    stacked = per_target[0]
-    for part in per_target[1:]:
-        stacked = stacked.unionByName(part)
-    counts = stacked.groupBy("payload_id").agg(F.count(F.lit(1)).alias("received"),
-                                               F.count_if("bad").alias("errors"))
-    return (docs.select("payload_id", F.col("doc").isNull().alias("malformed"))
-            .join(counts, "payload_id", "left")
-            .select("payload_id", "malformed",
-                    F.coalesce("received", F.lit(0)).cast("bigint").alias("received"),
-                    (F.coalesce("received", F.lit(0)) - F.coalesce("errors", F.lit(0))).cast("bigint").alias("sent"),
-                    F.coalesce("errors", F.lit(0)).cast("bigint").alias("errors")))
+    from flowlake.sources.payloads import unwrapped
+
+    # A payload without metrics has one row here, which has no kind.
+    target = F.when(is_object(), F.element_at(F.create_map(*[F.lit(x) for kv in ROUTES.items() for x in kv]),
+                                              typed("string", "tags", "telemetry_type")))
+    error = F.when(F.col("target") == "netflow_v9", flow_error()).when(F.col("target") == "event_logs", log_error())
+    rows = unwrapped(payloads).withColumn("target", target).select("payload_id", "malformed", "target", error.alias("error"))
+    return rows.groupBy("payload_id").agg(
+        F.max("malformed").alias("malformed"), F.count("target").alias("received"), F.count("error").alias("errors")).select(
+        "payload_id", "malformed", "received", (F.col("received") - F.col("errors")).alias("sent"), "errors")

@@ -198,13 +198,16 @@ LIMIT 20
 
 def top_destinations(flows: DataFrame, k: int = 20) -> DataFrame:
     """Destination addresses receiving the most data, with their number of sources."""
-    agg = (flows.groupBy("dst_ip")
-           .agg(F.count(F.lit(1)).alias("flow_count"),
-                mb(F.sum("in_bytes")).alias("total_mb"),
-                F.count_distinct("src_ip").alias("unique_sources")))
-    agg = agg.select("dst_ip", ip_type("dst_ip").alias("ip_type"), "flow_count", "total_mb",
-                     "unique_sources")
-    return top(agg, k, desc_last("total_mb"), *asc_first("dst_ip"))
+    return top_destinations_of(flows.groupBy("dst_ip").agg(
+        F.count(F.lit(1)).alias("flow_count"), F.sum("in_bytes").alias("bytes"),
+        F.count_distinct("src_ip").alias("unique_sources")), k)
+
+
+def top_destinations_of(profile: DataFrame, k: int = 20) -> DataFrame:
+    """:func:`top_destinations` from flows, bytes and distinct sources per dst_ip."""
+    rows = profile.select("dst_ip", ip_type("dst_ip").alias("ip_type"), "flow_count",
+                          mb(F.col("bytes")).alias("total_mb"), "unique_sources")
+    return top(rows, k, desc_last("total_mb"), *asc_first("dst_ip"))
 
 
 TOP_DESTINATIONS_SQL = """
@@ -223,13 +226,16 @@ LIMIT 20
 
 def top_services(flows: DataFrame, k: int = 25) -> DataFrame:
     """Busiest destination port and protocol pairs, with friendly service names."""
-    agg = (flows.groupBy("dst_port", "protocol_name")
-           .agg(F.count(F.lit(1)).alias("flow_count"),
-                mb(F.sum("in_bytes")).alias("total_mb"),
-                F.sum("in_packets").alias("total_packets")))
-    agg = agg.select("dst_port", service_name("dst_port").alias("service_name"), "protocol_name",
-                     "flow_count", "total_mb", "total_packets")
-    return top(agg, k, F.col("flow_count").desc(), *asc_first("dst_port", "protocol_name"))
+    return top_services_of(flows.groupBy("dst_port", "protocol_name").agg(
+        F.count(F.lit(1)).alias("flow_count"), F.sum("in_bytes").alias("bytes"),
+        F.sum("in_packets").alias("total_packets")), k)
+
+
+def top_services_of(profile: DataFrame, k: int = 25) -> DataFrame:
+    """:func:`top_services` from flows, bytes and packets per port and protocol."""
+    rows = profile.select("dst_port", service_name("dst_port").alias("service_name"), "protocol_name",
+                          "flow_count", mb(F.col("bytes")).alias("total_mb"), "total_packets")
+    return top(rows, k, F.col("flow_count").desc(), *asc_first("dst_port", "protocol_name"))
 
 
 SERVICE_NAME_SQL_CASE = """CASE dst_port WHEN 443 THEN 'HTTPS' WHEN 80 THEN 'HTTP' WHEN 53 THEN 'DNS'

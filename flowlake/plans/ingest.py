@@ -35,14 +35,8 @@ def stage_metrics(payloads: DataFrame, staging: str) -> DataFrame:
 
     ``staging`` must be a new folder; an existing one is an error, never replaced.
     """
-    docs = payload_source.parsed(payloads)
-    bad = docs.where(payload_source.malformed()).select(
-        "payload_id", F.lit(True).alias("malformed"), F.lit(None).cast("int").alias("metric_index"),
-        F.lit(None).cast("variant").alias("metric"), "body")
-    good = payload_source.metrics_of(docs).select(
-        "payload_id", F.lit(False).alias("malformed"), "metric_index", "metric",
-        F.lit(None).cast("string").alias("body"))
-    good.unionByName(bad).write.parquet(staging)
+    rows = payload_source.unwrapped(payloads).where("malformed OR metric_index IS NOT NULL")
+    rows.select("payload_id", "malformed", "metric_index", "metric", "body").write.parquet(staging)
     return payloads.sparkSession.read.parquet(staging)
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlake.operators import (detect, exporters, flagged, health, intrusion, outages, private_reports, sessions,
-                                traffic)
+from flowlake.operators import (detect, exporters, flagged, health, intrusion, outages, private_reports, rollup,
+                                sessions, traffic)
 from flowlake.functions.addresses import PROFILES
 from flowlake.operators.ocsf import VENDOR_NAME, to_ocsf
 from flowlake.session import ensure_utc, run_dir
@@ -206,6 +206,20 @@ def flagged_ip_feed(spark: SparkSession, tables_dir: str, view: str = "flagged_i
     return flagged.publish(spark, feed, f"{run_dir(spark, 'flagged-ip-feed')}/feed", view)
 
 
+def hourly_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summarize the main site's flows, write five reports from the summary, add the branches' flows.
+
+    Returns the hours, days and total of the stored summary. The reports lie
+    beside it, in a folder each.
+    """
+    folder = run_dir(spark, "hourly-rollup")
+    rollup.add_load(spark, f"{folder}/summary", "main site", flows_of(spark, tables_dir))
+    for name, report in rollup.reports_of(rollup.summary(spark, f"{folder}/summary")).items():
+        report.write.parquet(f"{folder}/reports/{name}")
+    rollup.add_load(spark, f"{folder}/summary", "branches", scan_table(spark, "branch_flows", tables_dir))
+    return rollup.periods(rollup.summary(spark, f"{folder}/summary"))
+
+
 def exfiltration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Internal-to-external conversations above ten million bytes."""
     return detect.exfiltration(flows_of(spark, tables_dir))

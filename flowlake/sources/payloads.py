@@ -81,6 +81,17 @@ def _metrics_array() -> Column:
              ELSE CAST(array() AS array<variant>) END""")
 
 
+def unwrapped(payloads: DataFrame) -> DataFrame:
+    """(payload_id, malformed, body, metric_index, metric): one row per metric, and one for each payload without any.
+
+    Everything that ingest needs of a payload, from one parse. ``body`` is set
+    for malformed payloads only; payloads without metrics have no index.
+    """
+    metrics = F.posexplode_outer(F.when(~malformed(), _metrics_array()))
+    return parsed(payloads).select("payload_id", malformed().alias("malformed"), F.when(malformed(), F.col("body")).alias("body"),
+                                   metrics.alias("metric_index", "metric"))
+
+
 def metrics_of(payloads: DataFrame) -> DataFrame:
     """One row per metric: payload_id, metric_index and ``metric`` (a VARIANT).
 

@@ -1,19 +1,24 @@
 """Checkpointed ingest streams over landed payload, datagram and syslog files.
 
-Each target (a landing table or the quarantine) has its own query, checkpoint
-and file sink; a micro-batch is processed exactly as the batch jobs do, with
-``ingestion_time`` the micro-batch's processing time.
+A micro-batch is processed exactly as the batch jobs do, with
+``ingestion_time`` the micro-batch's processing time. Payloads are parsed once
+for all tables, by one query that adds each batch to them once. Datagrams and
+frames have a query, checkpoint and file sink for each table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowlake.operators import ingest
-from flowlake.plans.ingest import COLLECTOR_NAME, LANDING_NAMES
+from flowlake.plans.ingest import COLLECTOR_NAME, LANDING_NAMES, quarantine_rows, stage_metrics
 from flowlake.sources import netflow_v5, payloads, syslog
+from flowlake.sources.once import write_once
 from flowlake.streaming.flows import start_sink
 
 DATAGRAM_SCHEMA = "datagram_id bigint, exporter string, received_at timestamp, packet binary"
@@ -30,31 +35,18 @@ def read_payload_stream(spark: SparkSession, landing: str, max_files: int = 100)
     return payloads.payloads_of_files(raw)
 
 
-def payload_outputs(stream: DataFrame) -> dict[str, DataFrame]:
-    """The three landing outputs and the quarantine of a payload stream."""
-    docs = payloads.parsed(stream)
-    metrics = payloads.metrics_of(docs)
-    routed = ingest.route_metrics(metrics)
-    typed = {t: ingest.typed_rows(routed, t, _now()) for t in ingest.ROUTES.values()}
+def take_payloads(batch: DataFrame, number: int, base: str) -> None:
+    """Add one micro-batch of payloads to the landing tables and the quarantine below ``base``.
+
+    The bodies are parsed once, into a staging folder that all four tables are
+    made from. A batch that the stream repeats after a failure adds no row twice.
+    """
+    now = dt.datetime.now(dt.timezone.utc)
+    staged = stage_metrics(batch, f"{base}/staging/{number}-{uuid.uuid4().hex}")
+    routed = ingest.route_metrics(staged.where("NOT malformed"))
+    typed = {t: ingest.typed_rows(routed, t, now) for t in ingest.ROUTES.values()}
     outputs = {t: ingest.landing_rows(rows, LANDING_NAMES[t]) for t, rows in typed.items()}
-    quarantine = [
-        docs.where(payloads.malformed()).select(
-            "payload_id", F.lit(None).cast("int").alias("metric_index"),
-            F.lit(None).cast("string").alias("target"), F.lit("body is not valid JSON").alias("reason"),
-            F.col("body").alias("record")),
-        metrics.where(~payloads.is_object()).select(
-            "payload_id", "metric_index", F.lit(None).cast("string").alias("target"),
-            F.lit("metric is not an object").alias("reason"), F.to_json("metric").alias("record")),
-    ]
-    for target, rows in typed.items():
-        quarantine.append(rows.where(F.col("error").isNotNull()).select(
-            "payload_id", "metric_index", F.lit(target).alias("target"), F.col("error").alias("reason"),
-            F.lit(None).cast("string").alias("record")))
-    q = quarantine[0]
-    for part in quarantine[1:]:
-        q = q.unionByName(part)
-    outputs["quarantine"] = q
-    return outputs
+    write_once(batch.sparkSession, base, str(number), outputs | {"quarantine": quarantine_rows(staged, typed)})
 
 
 def trigger_for(mode: str = "triggered", interval: str = "10 seconds") -> dict:
@@ -73,8 +65,15 @@ def _start_all(outputs: dict[str, DataFrame], base: str, trigger: dict | None) -
 
 def stream_payload_ingest(spark: SparkSession, landing: str, base: str, trigger: dict | None = None,
                           max_files: int = 100) -> list[StreamingQuery]:
-    """Ingest payload files as they land; ``trigger`` defaults to draining and stopping."""
-    return _start_all(payload_outputs(read_payload_stream(spark, landing, max_files)), base, trigger)
+    """Ingest payload files as they land; ``trigger`` defaults to draining and stopping.
+
+    Read the tables with :func:`flowlake.sources.once.read_once`, which leaves
+    out what a failed attempt has written.
+    """
+    stream = read_payload_stream(spark, landing, max_files)
+    return [stream.writeStream.foreachBatch(lambda batch, number: take_payloads(batch, number, base))
+            .option("checkpointLocation", f"{base}/_checkpoints/payloads")
+            .trigger(**(trigger or {"availableNow": True})).start()]
 
 
 def stream_datagram_ingest(spark: SparkSession, landing: str, base: str, trigger: dict | None = None,
@@ -104,9 +103,14 @@ def await_all(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
-def sink_counts(spark: SparkSession, base: str, names) -> DataFrame:
-    """Row count of each sink folder, read through its commit log."""
-    parts = [spark.read.parquet(f"{base}/{n}").agg(F.count(F.lit(1)).alias("row_count"))
+def read_sink(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A file sink's table, read through its commit log."""
+    return spark.read.parquet(f"{base}/{name}")
+
+
+def sink_counts(spark: SparkSession, base: str, names, read=read_sink) -> DataFrame:
+    """Row count of each table below ``base``."""
+    parts = [read(spark, base, n).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("table_name"), "row_count") for n in names]
     out = parts[0]
     for p in parts[1:]:
