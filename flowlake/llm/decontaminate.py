@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlake.llm.frames import add_column, text_or_empty
+from flowlake.llm.frames import add_column, stage, stage_dir, text_or_empty, unused_name
 from flowlake.llm.shingles import MinHash, distinct, shingle_hashes, texts_of
 
 #: A document holds an item from this share of the item's shingles on, in hundredths.
@@ -110,28 +110,34 @@ def find_items(docs: DataFrame, items: DataFrame, item_key: str = "item_id", ite
     A text holds an item if it has three quarters of the item's distinct
     five-word shingles. MinHash samples of windows, sized for the items
     searched for, give the candidates; the full sets decide. No row leaves its
-    task. Items go to the tasks in blocks of bounded size, one pass for each.
+    task. Items go to the tasks in blocks of bounded size; with more than one
+    block, each pass is written before the next block is read.
 
     Null and empty texts hold nothing, and null or empty items are never held.
     An item of fewer than five words is held only by a text of just these
     words. Repeated items are all named. A column called ``output`` is replaced.
     """
-    listed = items.select(F.col(item_key).cast("long").alias("item"), text_or_empty(item_text).alias("item_text"))
+    listed = items.select(F.col(item_key).cast("string").alias("item"), text_or_empty(item_text).alias("item_text"))
     chars = listed.agg(F.sum(F.char_length("item_text"))).first()[0] or 0
     blocks = 1 + chars // ITEM_CHARS
-    found = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("share", T.DoubleType())]))
-    names = [f"{output}_of_block_{i}" for i in range(blocks)]
+    found = T.ArrayType(T.StructType([T.StructField("item_id", T.StringType()), T.StructField("share", T.DoubleType())]))
+    names = [unused_name(docs, f"{output}_of_block_{i}") for i in range(blocks)]
     result = docs.drop(output)
+    folder = stage_dir(docs.sparkSession, "items") if blocks > 1 else None
     for i, name in enumerate(names):
         block = listed.where(F.pmod(F.xxhash64("item", "item_text"), F.lit(blocks)) == i).collect()
         result = add_column(result, name, found, Search([r.item for r in block], [r.item_text for r in block], text))
-    return result.withColumn(output, F.concat(*names)).drop(*names)
+        if folder:
+            result = stage(result, folder, f"block{i}")
+    kind = items.schema[item_key].dataType
+    held = F.transform(F.concat(*names), lambda h: F.struct(h["item_id"].cast(kind).alias("item_id"), h["share"].alias("share")))
+    return result.withColumn(output, held).drop(*names)
 
 
 class Search:
     """Looks a block of items up in each Arrow batch; the index is built once in each task."""
 
-    def __init__(self, ids: list[int], texts: list[str], column: str):
+    def __init__(self, ids: list[str | None], texts: list[str], column: str):
         self.ids, self.texts, self.column = ids, texts, column
         self.items: Items | None = None
 
@@ -142,4 +148,4 @@ class Search:
         return pa.array(
             [[{"item_id": self.ids[n], "share": common / len(sets[n])} for n, common in self.items.held_by(words)]
              for words in texts_of(batch.column(self.column))],
-            pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64())])))
+            pa.list_(pa.struct([("item_id", pa.string()), ("share", pa.float64())])))

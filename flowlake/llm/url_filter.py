@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlake.llm.frames import add_column, lower_ascii, stage, stage_dir
+from flowlake.llm.frames import add_column, lower_ascii, stage, stage_dir, unused_name
 
 #: Bits and hash functions for each key of a level: the first lets through 1 in 100, later ones half.
 FIRST_BITS, LATER_BITS = 10, 2
@@ -124,21 +124,25 @@ def listed_hosts(pages: DataFrame, listed: DataFrame, host: str = "host", output
     ``listed`` is a table of hosts. All hosts of ``pages`` are the key
     universe, so the answer is exact for each of them, nulls and empty hosts
     included, which are never listed. Tasks hold the filters of one segment of
-    the keys at a time, of bounded size; more keys take more passes.
+    the keys at a time, of bounded size; more keys take more passes. Repeated
+    rows get equal answers, an empty table or an empty list is no exception,
+    and other columns stay whatever their names.
     """
     folder = stage_dir(pages.sparkSession, "urls")
-    keys = pages.select(F.xxhash64(host).alias("key_hash")).distinct()
-    wanted = listed.where(f"{host} IS NOT NULL AND {host} <> ''").select(F.xxhash64(host).alias("key_hash")).distinct()
-    universe = stage(keys.join(wanted.withColumn("found", F.lit(True)), "key_hash", "left")
-                     .select("key_hash", F.col("found").isNotNull().alias("listed")), folder, "universe")
+    named = listed.where(F.col(host).isNotNull() & (F.col(host) != ""))
+    keys = (pages.select(F.xxhash64(host).alias("key_hash"), F.lit(True).alias("known"), F.lit(False).alias("listed"))
+            .unionByName(named.select(F.xxhash64(host).alias("key_hash"), F.lit(False).alias("known"), F.lit(True).alias("listed"))))
+    universe = stage(keys.groupBy("key_hash").agg(F.max("known").alias("known"), F.max("listed").alias("listed"))
+                     .where("known").drop("known"), folder, "universe")
     n_listed = universe.where("listed").count()
     segments = 1 + n_listed * (FIRST_BITS + 4) // (8 * SEGMENT_BYTES)
-    hashed = pages.drop(output).withColumn("host_hash", F.xxhash64(host))
-    names = [f"{output}_in_{i}" for i in range(segments)]
+    hash_name = unused_name(pages, "host_hash")
+    hashed = pages.drop(output).withColumn(hash_name, F.xxhash64(host))
+    names = [unused_name(pages, f"{output}_in_{i}") for i in range(segments)]
     for i, name in enumerate(names):
         mine = universe.where(F.pmod("key_hash", F.lit(segments)) == i)
         cascade = build_cascade(mine, f"{folder}/segment{i}")
         hashed = add_column(hashed, name, T.BooleanType(), lambda batch, c=cascade: pa.array(
-            c.lists(batch.column("host_hash").to_numpy(zero_copy_only=False).view(np.uint64)), pa.bool_()))
-    of_segment = F.element_at(F.array(*names), (F.pmod("host_hash", F.lit(segments)) + 1).cast("int"))
-    return hashed.withColumn(output, of_segment).drop("host_hash", *names)
+            c.lists(batch.column(hash_name).to_numpy(zero_copy_only=False).view(np.uint64)), pa.bool_()))
+    of_segment = F.element_at(F.array(*names), (F.pmod(hash_name, F.lit(segments)) + 1).cast("int"))
+    return hashed.withColumn(output, of_segment).drop(hash_name, *names)
