@@ -27,41 +27,28 @@ def _hours_between(start: Column, end: Column) -> Column:
     return ((F.unix_seconds(end) - F.unix_seconds(start)) / 3600).cast("double")
 
 
-def _key_join(left: DataFrame, right: DataFrame, keys: list[str], extra=()) -> DataFrame:
-    """Left join on the series keys (NULL keys equal each other) and ``extra`` columns."""
-    on = list(keys) + list(extra)
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
-    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
-    cond += [F.col(c) == F.col(f"_r_{c}") for c in extra]
-    return left.join(r, cond, "left").drop(*[f"_r_{c}" for c in on])
-
-
 def forecast_series(history: DataFrame, keys: list[str], values: list[str], hours: int = 12,
                     width: float = 0.95, shared_horizon: bool = False) -> DataFrame:
     """Forecast each value column of ``history`` (keys, ds, values) past its last hour.
 
     The horizon is the series' last hour + ``hours``, or with ``shared_horizon``
     the latest hour of any series + ``hours``. The fit, the hour-of-day profile
-    and the spread are window aggregates over each series' hourly rows, so no
-    join is needed beyond the zero-fill; the profile travels to the future hours
-    as a map of at most 24 entries.
+    and the spread are window aggregates over each series' hourly rows, so the
+    history is read once and nothing is joined; the profile travels to the
+    future hours as a map of at most 24 entries.
     """
     z = NormalDist().inv_cdf((1 + width) / 2)
     keys = list(keys)
     series = Window.partitionBy(*keys)
-    bounds = history.groupBy(*keys).agg(F.min("ds").alias("first"), F.max("ds").alias("last"))
-    if shared_horizon:
-        # One row per series, so this window over all of them stays small.
-        latest = F.max("last").over(Window.partitionBy())
-    else:
-        latest = F.col("last")
-    bounds = bounds.withColumn("horizon", latest + F.expr(f"INTERVAL {hours} HOURS"))
-    grid = bounds.select(*keys, "first", "last", "horizon",
-                         F.explode(F.sequence("first", "last", F.expr(ONE_HOUR))).alias("ds"))
-    filled = _key_join(grid, history, keys, extra=["ds"]).select(
-        *keys, "ds", "last", "horizon", _hours_between(F.col("first"), F.col("ds")).alias("t"),
-        F.hour("ds").alias("hod"),
-        *[F.coalesce(F.col(v).cast("double"), F.lit(0.0)).alias(v) for v in values])
+    first, last = F.min("ds").over(series), F.max("ds").over(series)
+    # Each hour also stands for the empty ones up to the next.
+    until = F.coalesce(F.lead("ds").over(series.orderBy("ds")) - F.expr(ONE_HOUR), F.col("ds"))
+    filled = (history.select("*", first.alias("first"), last.alias("last"), until.alias("until"))
+              .select("*", F.explode(F.sequence("ds", "until", F.expr(ONE_HOUR))).alias("hour"))
+              .select(*keys, F.col("hour").alias("ds"), "last", _hours_between(F.col("first"), F.col("hour")).alias("t"),
+                      F.hour("hour").alias("hod"),
+                      *[F.when(F.col("hour") == F.col("ds"), F.coalesce(F.col(v).cast("double"), F.lit(0.0)))
+                        .otherwise(0.0).alias(v) for v in values]))
     fitted = filled.select(
         "*", F.count(F.lit(1)).over(series).alias("n"),
         *[c for v in values for c in (F.regr_slope(v, "t").over(series).alias(f"b_{v}"),
@@ -75,9 +62,11 @@ def forecast_series(history: DataFrame, keys: list[str], values: list[str], hour
         "*",
         *[F.sqrt(F.avg(F.pow(F.col(f"r_{v}") - F.coalesce(f"s_{v}", F.lit(0.0)), 2)).over(series)).alias(f"sd_{v}")
           for v in values],
-        *[F.map_from_entries(F.array_distinct(F.collect_list(F.struct("hod", f"s_{v}")).over(series)))
+        *[F.map_from_entries(F.collect_set(F.struct("hod", f"s_{v}")).over(series))
           .alias(f"season_{v}") for v in values])
-    last_rows = spread.where(F.col("ds") == F.col("last"))
+    # One row per series, so a window over all of them stays small.
+    latest = F.max("last").over(Window.partitionBy()) if shared_horizon else F.col("last")
+    last_rows = spread.where(F.col("ds") == F.col("last")).withColumn("horizon", latest + F.expr(f"INTERVAL {hours} HOURS"))
     future = last_rows.select(
         "*", F.explode(F.sequence(F.col("last") + F.expr(ONE_HOUR), "horizon", F.expr(ONE_HOUR))).alias("future"))
     t_future = F.col("t") + _hours_between(F.col("last"), F.col("future"))

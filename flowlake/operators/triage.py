@@ -18,9 +18,9 @@ from flowlake.functions import DNS_PORTS, service_name
 from flowlake.operators import detect
 
 THREAT_INSTRUCTION = (
-    "You are a SOC analyst writing a shift-handoff threat assessment. For the sources below, "
-    "separate likely benign activity from suspicious activity, explain why, and recommend "
-    "concrete next actions for the incoming shift.")
+    "The lines below name hosts with unusual traffic. Tell the colleagues who take over now which of them "
+    "can wait and which can't. Give the evidence for each host in one sentence, name an everyday cause where "
+    "one fits, and end with a checklist of what to do first.")
 
 POSTURE_INSTRUCTION = (
     "You are a network security lead. Write a concise executive summary of the network's "
