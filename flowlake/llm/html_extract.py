@@ -16,7 +16,7 @@ from flowlake.llm.html_tree import PageTree
 
 #: Made-up pages that the trees are trained on.
 TRAINING_PAGES = 2000
-TREES, DEPTH = 30, 5
+TREES, DEPTH = 20, 5
 #: A word that only the articles of training pages have.
 MARK = "\ue000"
 
