@@ -8,9 +8,10 @@ telemetry window the jobs are normally run over.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowlake.operators import (detect, exporters, flagged, health, intrusion, outages, private_reports, rollup,
-                                sessions, traffic)
+from flowlake.operators import (capacity, detect, exporters, flagged, health, intrusion, outages, patterns,
+                                private_reports, rollup, sessions, silence, traffic, watched)
 from flowlake.functions.addresses import PROFILES
 from flowlake.operators.ocsf import VENDOR_NAME, to_ocsf
 from flowlake.session import ensure_utc, run_dir
@@ -183,6 +184,37 @@ def flow_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 15_000) ->
     return sessions.flow_sessions(site_and_branch_flows(spark, tables_dir), gap_ms)
 
 
+def interface_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and average, 95th-percentile and peak rate of every router interface in each direction."""
+    return capacity.interface_load(site_and_branch_flows(spark, tables_dir))
+
+
+def intrusion_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every internal host within reach of the sources that lateral movement names."""
+    return intrusion.intrusion_spread(site_and_branch_flows(spark, tables_dir), run_dir(spark, "intrusion-spread"))
+
+
+def log_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patterns of all device log messages, with their spread, severity and bursts."""
+    ensure_utc(spark)
+    return patterns.log_patterns(scan_table(spark, "event_logs", tables_dir))
+
+
+def logged_address_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic of every address that device logs name, within an hour of the times they name it."""
+    return watched.logged_address_traffic(scan_table(spark, "event_logs", tables_dir), site_and_branch_flows(spark, tables_dir))
+
+
+def telemetry_gaps(spark: SparkSession, tables_dir: str, factor: float = 20, min_seconds: float = 300) -> DataFrame:
+    """Every period in which a device fell silent that normally sends flows, logs or traps."""
+    arrivals = lambda rows, kind, device: rows.select(
+        F.lit(kind).alias("kind"), F.col(device).alias("device"), F.col("ingestion_time").alias("at"))
+    return silence.telemetry_gaps(
+        arrivals(site_and_branch_flows(spark, tables_dir), "flows", "agent_host")
+        .unionByName(arrivals(scan_table(spark, "event_logs", tables_dir), "logs", "source"))
+        .unionByName(arrivals(scan_table(spark, "snmp_traps", tables_dir), "traps", "agent_address")), factor, min_seconds)
+
+
 def link_outage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every interface outage with its length and the device's error messages during it."""
     ensure_utc(spark)
