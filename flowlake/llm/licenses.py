@@ -107,6 +107,123 @@ OPENINGS = [
     ("zlib", "provided", "this software is provided as is without any express or implied warranty"),
     ("unlicense", "unencumbered", "this is free and unencumbered software"),
 ]
+#: Sentences by which licence texts and notices are known, and names of rarer licences, by label.
+SENTENCES = {
+    "academic-3.0": ["academic free licen[cs]e"],
+    "agpl": ["you should have received a copy of the gnu affero general public license",
+             "if you modify the program your modified version must prominently offer all users"],
+    "agpl-3.0": ["the gnu affero general public license is a free copyleft license"],
+    "apache-1.1": ["this product includes software developed by the apache software foundation"],
+    "apache-2.0": ["you may not use this file except in compliance with the license",
+                   "unless required by applicable law or agreed to in writing software distributed under the license",
+                   "terms and conditions for use reproduction and distribution",
+                   "each contributor hereby grants to you a perpetual worldwide"],
+    "apple-2.0": ["apple public source license"],
+    "artistic-1.0": ["the intent of this document is to state the conditions under which a package"],
+    "artistic-2.0": ["this license establishes the terms under which a given free software package may be copied"],
+    "beerware": ["the beer ware license"],
+    "blueoak-1.0.0": ["blue oak model license"],
+    "bsd": ["redistributions of source code must retain the above copyright notice",
+            "redistributions in binary form must reproduce the above copyright notice",
+            "this software is provided by the copyright holders and contributors as is"],
+    "bsd-3-clause": ["neither the name of (?:[^ ]+ ){1,6}nor the names of"],
+    "bsd-4-clause": ["all advertising materials mentioning features or use of this software must display"],
+    "bsl-1.0": ["the copyright notices in the software and this entire statement"],
+    "busl-1.1": ["the licensor hereby grants you the right to copy modify create derivative works",
+                 "effective on the change date or the fourth anniversary"],
+    "cc-by": ["you must give appropriate credit provide a link to the license"],
+    "cc-by-nc": ["you may not use the material for commercial purposes"],
+    "cc-by-nd": ["if you remix transform or build upon the material you may not distribute"],
+    "cc-by-sa": ["if you remix transform or build upon the material you must distribute your contributions"],
+    "cc0-1.0": ["the person who associated a work with this deed has dedicated the work",
+                "to the extent possible under law (?:[^ ]+ ){1,6}has waived"],
+    "cddl-1.0": ["the contents of this file are subject to the terms of the common development",
+                 "when distributing covered code include this cddl header"],
+    "cdla": ["community data license agreement"],
+    "cecill": ["cecill (?:free software )?licen[cs]e"],
+    "commons-clause": ["the software is provided to you by the licensor under the license"],
+    "cpal-1.0": ["common public attribution license"],
+    "cpl-1.0": ["the accompanying program is provided under the terms of this common public license"],
+    "ecl-2.0": ["educational community license"],
+    "elastic-2.0": ["elastic license (?:version |v ?)?2(?: 0)?",
+                    "you may not provide the software to third parties as a hosted or managed service"],
+    "epl": ["the accompanying program is provided under the terms of this eclipse public license",
+            "this program and the accompanying materials are made available under the terms"],
+    "eupl-1.2": ["you may not use this work except in compliance with the licence"],
+    "free-art": ["free art license"],
+    "freetype": ["freetype project license", "portions of this software are copyright (?:[^ ]+ ){0,4}the freetype project"],
+    "fsf-all-permissive": ["copying and distribution of this file with or without modification are permitted"],
+    "gfdl": ["permission is granted to copy distribute and or modify this document",
+             "with no invariant sections no front cover texts and no back cover texts"],
+    "gpl": ["this program is free software you can redistribute it and or modify it",
+            "this program is distributed in the hope that it will be useful",
+            "you should have received a copy of the gnu general public license",
+            "everyone is permitted to copy and distribute verbatim copies of this license document"],
+    "gpl-2.0": ["either version 2 of the license or at your option any later version",
+                "the licenses for most software are designed to take away your freedom"],
+    "gpl-3.0": ["either version 3 of the license or at your option any later version",
+                "the gnu general public license is a free copyleft license"],
+    "hippocratic": ["hippocratic license"],
+    "ibm-1.0": ["ibm public license"],
+    "ijg": ["this software is based in part on the work of the independent jpeg group"],
+    "isc": ["provided that the above copyright notice and this permission notice appear in all copies",
+            "the software is provided as is and the author disclaims all warranties"],
+    "json": ["the software shall be used for good not evil"],
+    "latex": ["latex project public license", "this work may be distributed and or modified under the conditions of the latex"],
+    "lgpl": ["this library is free software you can redistribute it and or modify it",
+             "this library is distributed in the hope that it will be useful",
+             "you should have received a copy of the gnu lesser general public license"],
+    "lgpl-2.0": ["you should have received a copy of the gnu library general public license"],
+    "lgpl-2.1": ["either version 2 1 of the license or at your option any later version"],
+    "lgpl-3.0": ["this version of the gnu lesser general public license incorporates"],
+    "llama": ["llama [0-9]+(?: [0-9]+)? community license"],
+    "microsoft-public": ["microsoft public license"],
+    "microsoft-reciprocal": ["microsoft reciprocal license"],
+    "mit": ["the above copyright notice and this permission notice shall be included in all copies",
+            "the software is provided as is without warranty of any kind"],
+    "mpl-1.1": ["the contents of this file are subject to the mozilla public license version 1 1"],
+    "mpl-2.0": ["this source code form is subject to the terms of the mozilla public license",
+                "if a copy of the mpl was not distributed with this file"],
+    "mulan-2.0": ["mulan permissive software license", "mulan psl v2"],
+    "nasa-1.3": ["nasa open source agreement"],
+    "ncsa": ["university of illinois ncsa open source license"],
+    "odbl-1.0": ["is made available under the open database license",
+                 "any rights in individual contents of the database are licensed under"],
+    "odc-by-1.0": ["open data commons attribution license"],
+    "ofl-1.1": ["with reserved font name", "neither the font software nor any of its individual components"],
+    "open-government": ["open government licen[cs]e"],
+    "openrail": ["creativeml open rail m"],
+    "openssl": ["this product includes software developed by the openssl project",
+                "this product includes cryptographic software written by eric young"],
+    "osl-3.0": ["open software license"],
+    "pddl-1.0": ["public domain dedication and license"],
+    "php-3.01": ["products derived from this software may not be called php", "this product includes php software freely available"],
+    "polyform": ["polyform (?:noncommercial|small business|shield|strict) license"],
+    "postgresql": ["permission to use copy modify and distribute this software and its documentation for any purpose",
+                   "in no event shall the university of california be liable to any party"],
+    "proprietary": ["this software is proprietary and confidential", "unauthorized copying of this file via any medium is strictly prohibited",
+                    "this software is the confidential and proprietary information of"],
+    "python-2.0": ["this license agreement is between the python software foundation",
+                   "psf hereby grants licensee a nonexclusive royalty free world wide license"],
+    "qpl-1.0": ["q public license"],
+    "reserved": ["no part of this publication may be reproduced", "reproduction without permission is prohibited",
+                 "this material may not be published broadcast rewritten or redistributed"],
+    "rpl-1.5": ["reciprocal public license"],
+    "sleepycat": ["sleepycat license"],
+    "sspl-1.0": ["server side public license"],
+    "unicode": ["unicode license agreement"],
+    "unlicense": ["anyone is free to copy modify publish use compile sell or distribute this software",
+                  "we make this dedication for the benefit of the public at large"],
+    "upl-1.0": ["universal permissive license"],
+    "vim": ["vim license"],
+    "w3c": ["w3c software (?:notice and )?license"],
+    "x11": ["except as contained in this notice the name of"],
+    "zlib": ["permission is granted to anyone to use this software for any purpose",
+             "the origin of this software must not be misrepresented",
+             "altered source versions must be plainly marked as such",
+             "this notice may not be removed or altered from any source distribution"],
+    "zpl-2.1": ["zope public license"],
+}
 #: The optional terms of a Creative Commons licence, in short and in words.
 CC_TERMS = [("by-nc-nd", "noncommercial noderivatives"), ("by-nc-sa", "noncommercial sharealike"),
             ("by-nc", "noncommercial"), ("by-nd", "noderivatives"), ("by-sa", "sharealike"), ("by", "")]
@@ -144,8 +261,23 @@ def creative_commons() -> list[tuple[str, str, str]]:
     return rows
 
 
+def beginning(sentence: str) -> str:
+    """The words before the first that is a pattern, four at most."""
+    words = sentence.split(" ")
+    return " ".join(words[:next((i for i, w in enumerate(words[:4]) if not w.isalnum()), 4)])
+
+
+def any_beginning(texts: list[str]) -> str:
+    """A regular expression for any of ``texts``, in which texts with equal first words share them."""
+    rest: dict[str, list[str]] = {}
+    for text in texts:
+        word, _, more = text.partition(" ")
+        rest.setdefault(word, []).append(more)
+    return "|".join(word if "" in more else f"{word} (?:{any_beginning(more)})" for word, more in rest.items())
+
+
 def signature_rules() -> list[Rule]:
-    """All rules in the order of their priority: tags, notices, then names, links and opening sentences."""
+    """All rules in the order of their priority: tags, notices, then names, links, opening and other sentences."""
     known = LICENSES + creative_commons()
     labels = {label: re.sub("[-.]", " ", label) for label, _, _ in known}
     tags = [Rule(label, "spdx license", "identifier", f"spdx license identifier {words}(?: only| or later)?", TAG)
@@ -153,7 +285,9 @@ def signature_rules() -> list[Rule]:
     listed = [(label, "org licens", f"(?:opensource|spdx) org licenses? {words}") for label, words in labels.items()]
     notices = [Rule(label, "", keyword, f"(?:{'|'.join(NOTICES)}) (?:the )?(?:terms of )?(?:the )?(?:{name})", NOTICE)
                for label, keyword, name in known + SHORT_NAMES]
-    return tags + notices + [Rule(label, "", keyword, name, NAME) for label, keyword, name in LINKS + known + listed + OPENINGS]
+    sentences = [Rule(label, beginning(text), "", text, NAME) for label, texts in SENTENCES.items() for text in texts]
+    return (tags + notices + [Rule(label, "", keyword, name, NAME) for label, keyword, name in LINKS + known + listed + OPENINGS]
+            + sentences)
 
 
 #: The beginnings of all signatures: what the text is searched for before any rule is tried.
@@ -182,7 +316,7 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     rule is tried, so texts without them cost that search only. Every row is
     worked out by itself. A null or empty text has no words and no places.
     """
-    starts = "|".join(FOLLOWED.get(s, s) for s in STARTS)
+    starts = any_beginning([FOLLOWED.get(s, s) for s in STARTS] + [beginning(t) for texts in SENTENCES.values() for t in texts])
     rules = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in vars(r).items()]) for r in signature_rules()])
     phrases = F.array(*[F.struct(F.lit(p + " ").alias("phrase"), F.lit(v).alias("label")) for p, v in PHRASES.items()])
 
