@@ -23,6 +23,9 @@ SKETCH_SAMPLES, SKETCH_WORDS = 512, 32
 #: Sketches may say 0.11 less than the full sets, five standard deviations.
 SKETCH_SLACK = 0.11
 
+#: Texts of a band that meet as many others in one task, about.
+BLOCK = 500
+
 
 def band_hashes(sample: np.ndarray) -> np.ndarray:
     """One 64-bit value for each band of a sample, different in every band."""
@@ -168,15 +171,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
               .select("band", "size", "node", F.coalesce("root", "node").alias("root")))
     main = (placed.groupBy("band", "size", "root").agg(F.count("*").alias("n"))
             .groupBy("band", "size").agg(F.max(F.struct("n", "root")).alias("main"))
-            .where("size > main.n").select("band", F.col("main.root").alias("main_root")))
+            .where("size > main.n")
+            .select("band", F.col("main.root").alias("main_root"), F.ceil((F.col("size") - F.col("main.n")) / BLOCK).alias("rows"),
+                    F.ceil(F.col("size") / BLOCK).alias("columns")))
     placed = stage(placed.join(main, "band"), folder, "placed")
-    # The sets go with the band's texts, so that no pair has to be written before it is decided.
+    # The sets go with the band's texts, so that no pair has to be written before it is decided. The pairs of a
+    # large band form a grid of blocks: a text goes to one row or column of it, and each pair meets in one block.
+    part = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
     of_a = (placed.where("root <> main_root")
-            .select("band", F.col("node").alias("a"), F.col("root").alias("root_a")).join(sets_of("a"), "a"))
-    of_b = (placed.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"),
-                          (F.col("root") == F.col("main_root")).alias("in_main")).join(sets_of("b"), "b"))
+            .select("band", F.col("node").alias("a"), F.col("root").alias("root_a"), part("rows").alias("row_a"), every("columns").alias("column_a"))
+            .join(sets_of("a"), "a"))
+    of_b = (placed.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"), (F.col("root") == F.col("main_root")).alias("in_main"),
+                          every("rows").alias("row_b"), part("columns").alias("column_b"))
+            .join(sets_of("b"), "b"))
+    same_block = (of_a["band"] == of_b["band"]) & (F.col("row_a") == F.col("row_b")) & (F.col("column_a") == F.col("column_b"))
     once = (F.col("in_main") | (F.col("a") < F.col("b"))) & (first_shared_band("bands_a", "bands_b") == of_a["band"])
-    more = stage(of_a.join(of_b, (of_a["band"] == of_b["band"]) & (F.col("root_a") != F.col("root_b")) & once & linked())
+    more = stage(of_a.join(of_b, same_block & (F.col("root_a") != F.col("root_b")) & once & linked())
                  .select("a", "b"), folder, "more_links")
     grouped = components(links.unionByName(more), f"{folder}/all")
 

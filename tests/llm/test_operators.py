@@ -106,7 +106,9 @@ def test_line_runs_are_merged(spark, tmp_path):
     assert [len(level) for level in runs.levels] == [1, 0, 1]
 
 
-def test_near_duplicates_equal_all_pairs(docs, rows, empty):
+@pytest.mark.parametrize("block", [near_dedup.BLOCK, 2])
+def test_near_duplicates_equal_all_pairs(docs, rows, empty, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     sets = [shingles(row[1]) for row in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
@@ -298,3 +300,19 @@ def test_hidden_elements_end_without_their_end_tags(page):
 
 def test_text_ends_a_head():
     assert html_extract.PageTree("<head><title>T</title>One").blocks == [(0, "One")]
+
+
+def test_leftover_pairs_of_a_crowded_band_all_meet(spark, monkeypatch):
+    """Made-up texts that share some passages: each is like few others of its bands."""
+    texts = [" ".join(f"w{(i * step + k) % 400}" for k in range(60)) for i in range(40) for step in (4, 9)]
+    sets = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                group = [group[j] if g == group[i] else g for g in group]
+    want = [(i, group.index(g)) for i, g in enumerate(group)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    monkeypatch.setattr(near_dedup, "BLOCK", 3)
+    same(near_dedup.near_duplicates(docs).select("row_id", "component_id").collect(), want)
+    assert 1 < len(set(group)) < len(texts)
