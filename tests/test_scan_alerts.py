@@ -50,3 +50,20 @@ def test_restarts_and_late_flows(spark, tmp_path):
     alerted()
     land(*(("e", p, 0) for p in range(9)))  # far too late
     assert alerted() == [*first, ("b", START, 4)]
+
+
+def test_hours_are_counted_without_python(spark, tmp_path):
+    """There are millions of sources and hours, too many for a Python call each."""
+    spark.createDataFrame([], schemas.FLOWS).write.parquet(str(tmp_path / "flows"))
+    stream = alerts.scan_alerts(alerts.read_flow_stream(spark, str(tmp_path / "flows")))
+    plan = stream._jdf.queryExecution().logical().toString()
+    assert "Aggregate" in plan and "InPandas" not in plan
+
+
+def test_a_repeated_batch_adds_no_alert(spark, tmp_path):
+    target = str(tmp_path / "alerts")
+    found = spark.createDataFrame([("a", START, 4), ("b", START, 5)], alerts.ALERTS)
+    found.where("src_ip = 'a'").write.parquet(target)  # all that a failed attempt wrote
+    for _ in range(2):
+        alerts.add_alerts(found, target)
+        assert sorted((r.src_ip, r.unique_dst_ports) for r in spark.read.parquet(target).collect()) == [("a", 4), ("b", 5)]
