@@ -17,18 +17,18 @@ def telemetry_gaps(arrivals: DataFrame, factor: float = 20, min_seconds: float =
     its kind is tested alike; such a gap is open and has NULL ``silent_until``.
     Arrivals without device or time don't count, repeated ones count once.
 
-    Neighbours are found within a device's days, then between the days, so a
-    busy device is many tasks' work. Intervals add up to the history's length:
+    Neighbours are found within a device's hours, then between the hours, so a
+    busy device is many small tasks' work. Intervals add up to the history's length:
     a device has few different ones, which are counted before the median.
     """
     key = ["kind", "device"]
     seen = (arrivals.where((F.col("device") != "") & F.col("at").isNotNull())
-            .select(*key, F.to_date("at").alias("day"), F.unix_micros("at").alias("at")).distinct())
-    in_day = seen.withColumn("next", F.lead("at").over(Window.partitionBy(*key, "day").orderBy("at")))
-    days = (seen.groupBy(*key, "day").agg(F.min("at").alias("first"), F.max("at").alias("at"))
-            .withColumn("next", F.lead("first").over(Window.partitionBy(*key).orderBy("day"))))
-    intervals = in_day.where("next IS NOT NULL").select(*key, "at", "next").unionByName(
-        days.select(*key, "at", "next")).withColumn("hour", F.hour(F.timestamp_micros("at")))
+            .select(*key, F.date_trunc("hour", "at").alias("period"), F.unix_micros("at").alias("at")).distinct())
+    in_period = seen.withColumn("next", F.lead("at").over(Window.partitionBy(*key, "period").orderBy("at")))
+    periods = (seen.groupBy(*key, "period").agg(F.min("at").alias("first"), F.max("at").alias("at"))
+            .withColumn("next", F.lead("first").over(Window.partitionBy(*key).orderBy("period"))))
+    intervals = in_period.where("next IS NOT NULL").select(*key, "at", "next").unionByName(
+        periods.select(*key, "at", "next")).withColumn("hour", F.hour(F.timestamp_micros("at")))
 
     length = F.col("next") - F.col("at")
     usual = (intervals.where("next IS NOT NULL").groupBy(*key, "hour", length.alias("length")).agg(F.count(F.lit(1)).alias("n"))

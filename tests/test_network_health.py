@@ -113,3 +113,10 @@ def test_named_addresses(spark):
     rows = [("from 10.0.0.1. to 10.0.0.1:22 (8.8.8.8)",), ("v1.2.3.4.5 300.1.1.1 01.2.3.4 1..2.3.4 1.2.3",), ("",)]
     found = spark.createDataFrame(rows, "message string").select(watched.named_addresses("message").alias("ips")).collect()
     assert [r.ips for r in found] == [["10.0.0.1", "8.8.8.8"], [], []]
+
+
+def test_gaps_are_sought_within_hours(spark):
+    """A busy device's day is too much for one task."""
+    arrivals = spark.createDataFrame([], "kind string, device string, at timestamp")
+    plan = silence.telemetry_gaps(arrivals)._jdf.queryExecution().analyzed().toString()
+    assert "Window" in plan and "date_trunc(hour" in plan and "as date" not in plan and "to_date" not in plan
