@@ -83,13 +83,22 @@ def tag_metrics(metrics: DataFrame, global_tags: dict[str, str] | None = None,
                     F.date_format(stamp, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("ingestion_time")))
 
 
+def with_route(metrics: DataFrame) -> DataFrame:
+    """Adds ``target``, the landing table of an object metric of a known kind, and ``error``, why it can't be typed."""
+    target = F.when(is_object(), F.element_at(F.create_map(*[F.lit(x) for kv in ROUTES.items() for x in kv]),
+                                              typed("string", "tags", "telemetry_type")))
+    # A metric's kind decides which errors it can have.
+    error = F.when(F.col("target") == "netflow_v9", flow_error()).when(F.col("target") == "event_logs", log_error())
+    return metrics.withColumn("target", target).withColumn("error", error)
+
+
 def route_metrics(metrics: DataFrame) -> DataFrame:
-    """Object metrics whose ``tags.telemetry_type`` is a known kind, with their target table."""
-    kind = typed("string", "tags", "telemetry_type")
-    target = F.element_at(F.create_map(*[F.lit(x) for kv in ROUTES.items() for x in kv]), kind)
-    return (metrics.where(is_object())
-            .withColumn("kind", kind).withColumn("target", target)
-            .where(F.col("target").isNotNull()))
+    """Object metrics whose ``tags.telemetry_type`` is a known kind, with their target table.
+
+    Metrics that went through :func:`with_route` keep what it found.
+    """
+    routed = metrics if "target" in metrics.columns else with_route(metrics)
+    return routed.where(F.col("target").isNotNull()).withColumn("kind", typed("string", "tags", "telemetry_type"))
 
 
 def _first_error(checks: list[tuple[Column, str]]) -> Column:
@@ -138,7 +147,7 @@ def flows_from_metrics(metrics: DataFrame, now=None) -> DataFrame:
         text("tags", "source").alias("agent_host"),
         as_time(now).alias("ingestion_time"),
         text("tags", "host").alias("host"),
-        flow_error().alias("error"))
+        (F.col("error") if "error" in metrics.columns else flow_error()).alias("error"))
 
 
 def logs_from_metrics(metrics: DataFrame, now=None) -> DataFrame:
@@ -160,7 +169,7 @@ def logs_from_metrics(metrics: DataFrame, now=None) -> DataFrame:
         as_time(now).alias("ingestion_time"),
         text("tags", "host").alias("host"),
         text("tags", "source").alias("source"),
-        log_error().alias("error"))
+        (F.col("error") if "error" in metrics.columns else log_error()).alias("error"))
 
 
 def traps_from_metrics(metrics: DataFrame, now=None) -> DataFrame:
@@ -206,15 +215,12 @@ def landing_rows(typed_df: DataFrame, schema_names: list[str]) -> DataFrame:
 def ingest_counts(payloads: DataFrame) -> DataFrame:
     """Per payload: malformed flag, metrics routed, rows typed cleanly, and errors.
 
-    One parse and one aggregate; a metric's kind decides which errors it can have.
+    One parse and one aggregate.
     """
     from flowlake.sources.payloads import unwrapped
 
     # A payload without metrics has one row here, which has no kind.
-    target = F.when(is_object(), F.element_at(F.create_map(*[F.lit(x) for kv in ROUTES.items() for x in kv]),
-                                              typed("string", "tags", "telemetry_type")))
-    error = F.when(F.col("target") == "netflow_v9", flow_error()).when(F.col("target") == "event_logs", log_error())
-    rows = unwrapped(payloads).withColumn("target", target).select("payload_id", "malformed", "target", error.alias("error"))
+    rows = with_route(unwrapped(payloads)).select("payload_id", "malformed", "target", "error")
     return rows.groupBy("payload_id").agg(
         F.max("malformed").alias("malformed"), F.count("target").alias("received"), F.count("error").alias("errors")).select(
         "payload_id", "malformed", "received", (F.col("received") - F.col("errors")).alias("sent"), "errors")

@@ -7,6 +7,10 @@ typed values out of it with ``try_variant_get`` inside the JVM.
 
 from __future__ import annotations
 
+import bz2
+import gzip
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,25 +21,48 @@ PAYLOAD_COLUMNS = ("payload_id", "received_at", "body")
 PAYLOAD_ID_IN_PATH = r"(?:payload_id=|payload-)(\d+)"
 
 
+# Columns of a ``binaryFile`` read.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+COMPRESSED = r"\.(gz|bz2|deflate)$"
+
+
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """Landed payload files, one payload per file; gzip files are read transparently.
+    """Landed payload files, one payload per file; gzip, bzip2 and deflate files are read transparently.
 
     ``payload_id`` comes from the file path (``payload_id=<n>`` or
     ``payload-<n>``; a hash of the path when absent) and ``received_at`` is the
     file's modification time.
     """
-    raw = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    return payloads_of_files(raw)
+    return payloads_of_files(spark.read.schema(FILE_SCHEMA).option("recursiveFileLookup", True).format("binaryFile").load(path))
+
+
+def _decompressed(content: Column, kind: Column) -> Column:
+    unpack = {"gz": gzip.decompress, "bz2": bz2.decompress, "deflate": zlib.decompress}
+
+    def run(packed, kind):
+        return None if packed is None else unpack[kind](bytes(packed))
+
+    # Without Arrow, Python gets few bodies at a time; they may be large.
+    return F.udf(run, "binary", useArrow=False)(content, kind)
 
 
 def payloads_of_files(raw: DataFrame) -> DataFrame:
-    """Payload rows of a ``text`` read with ``wholetext``; works on streams too."""
-    name = F.regexp_extract(F.col("_metadata.file_path"), PAYLOAD_ID_IN_PATH, 1)
-    payload_id = F.coalesce(F.when(name != "", name.cast("bigint")),
-                            F.xxhash64(F.col("_metadata.file_path")))
-    return raw.select(payload_id.alias("payload_id"),
-                      F.col("_metadata.file_modification_time").alias("received_at"),
-                      F.col("value").alias("body"))
+    """Payload rows of a ``binaryFile`` read; works on streams too.
+
+    Spark's text reader copies the whole Hadoop configuration for each file,
+    under a lock that all tasks share. With one small payload per file that
+    takes longer than parsing, and this reader does not do it.
+    """
+    path = F.col("_metadata.file_path")
+    name = F.regexp_extract(path, PAYLOAD_ID_IN_PATH, 1)
+    payload_id = F.coalesce(F.when(name != "", name.cast("bigint")), F.xxhash64(path))
+    kind = F.regexp_extract(path, COMPRESSED, 1)
+    files = raw.select(payload_id.alias("payload_id"), F.col("_metadata.file_modification_time").alias("received_at"),
+                       "content", kind.alias("kind"))
+    plain = F.when(F.col("kind") == "", F.col("content"))
+    packed = F.when(F.col("kind") != "", F.col("content"))
+    return files.select("payload_id", "received_at",
+                        F.coalesce(plain, _decompressed(packed, F.col("kind"))).cast("string").alias("body"))
 
 
 #: Bodies of this many bytes and more do not fit a VARIANT.

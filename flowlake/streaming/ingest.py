@@ -30,8 +30,8 @@ def _now():
 
 
 def read_payload_stream(spark: SparkSession, landing: str, max_files: int = 100) -> DataFrame:
-    raw = (spark.readStream.option("maxFilesPerTrigger", max_files)
-           .option("recursiveFileLookup", True).text(landing, wholetext=True))
+    raw = (spark.readStream.schema(payloads.FILE_SCHEMA).option("maxFilesPerTrigger", max_files)
+           .option("recursiveFileLookup", True).format("binaryFile").load(landing))
     return payloads.payloads_of_files(raw)
 
 

@@ -148,3 +148,38 @@ def test_gzip_payload_files_read_like_plain(spark, tmp_path):
             (folder / "body.json").write_text(body)
     read = {r.payload_id: r.body for r in payloads.read_payloads(spark, str(tmp_path)).collect()}
     assert read == {21: BODIES[1], 22: BODIES[2]}
+
+
+def test_small_payload_files_are_read_without_the_text_reader(spark, tmp_path):
+    """The text reader copies the whole configuration for each file, one task at a time."""
+    import bz2
+    import zlib
+
+    # Bodies made up for the test; one is not UTF-8 and one has two gzip members.
+    files = {"payload-1.json": b'\xef\xbb\xbf{"a": 1}\r\n', "payload-2.json.gz": gzip.compress(b'{"b"') + gzip.compress(b": 2}"),
+             "payload-3.bz2": bz2.compress(b"[3]"), "payload-4.deflate": zlib.compress(b"[4]"), "payload-5": b"\xff\xfea"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    read = payloads.read_payloads(spark, str(tmp_path))
+    text = spark.read.text(str(tmp_path), wholetext=True)
+    expected = text.selectExpr("int(regexp_extract(_metadata.file_name, '[0-9]', 0))", "hex(binary(value))").collect()
+    assert sorted(map(tuple, read.selectExpr("payload_id", "hex(binary(body))").collect())) == sorted(map(tuple, expected))
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan binaryFile" in plan and "FileScan text" not in plan
+
+
+def test_each_landing_table_reads_its_own_metrics_only(spark, tmp_path):
+    from flowlake.plans.ingest import stage_metrics
+
+    # Bodies made up for the test.
+    kinds = {"netflow": "netflow_v9", "syslog": "event_logs", "snmp_trap": "snmp_traps"}
+    bodies = [(n, f'{{"tags": {{"telemetry_type": "{kind}"}}, "fields": {{}}}}') for n, kind in enumerate(kinds)]
+    frame = spark.createDataFrame([*bodies, (3, "not JSON"), (4, "[5]")], "payload_id bigint, body string")
+    staged = stage_metrics(frame, str(tmp_path / "staged"))
+    assert staged.count() == 5
+    routed = ingest.route_metrics(staged.where("NOT malformed"))
+    for number, target in enumerate(kinds.values()):
+        rows = ingest.typed_rows(routed, target)
+        assert [r.payload_id for r in rows.collect()] == [number]
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert f"= {target})" in plan.split("PartitionFilters: [")[1].split("]")[0]
